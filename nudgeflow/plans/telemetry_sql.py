@@ -206,7 +206,7 @@ SELECT user_id, CAST(count(*) AS BIGINT) AS rows_dropped,
        list_sort(list_filter([
          CASE WHEN count(scroll_speed) = 0 THEN 'scroll_speed' END,
          CASE WHEN count(swipe_count) = 0 THEN 'swipe_count' END,
-         CASE WHEN count(touches_per_minute) = 0 THEN 'touches_per_minute' END], x -> x IS NOT NULL)) AS missing
+         CASE WHEN count(touches_per_minute) = 0 THEN 'touches_per_minute' END], lambda x: x IS NOT NULL)) AS missing
 FROM backward GROUP BY user_id
 HAVING count(scroll_speed) = 0 OR count(swipe_count) = 0 OR count(touches_per_minute) = 0
 """
