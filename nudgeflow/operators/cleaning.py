@@ -8,7 +8,7 @@ series of any length is spread over many tasks (see ``functions.scans``).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import nan_to_null_all
@@ -39,16 +39,14 @@ ROWS_PER_SEGMENT = 1_000_000
 def distinct_readings(raw: DataFrame) -> DataFrame:
     """One row per ``reading_id``: the earliest delivery, NaN turned into NULL.
 
-    Re-deliveries repeat the values with a later ``received_at``; taking the
-    minimum of ``(received_at, values...)`` keeps the first delivery and is
-    deterministic whatever the input order. The aggregation is keyed by the
+    Re-deliveries repeat the values with a later ``received_at``, so the row
+    with the earliest ``received_at`` is kept. The window is keyed by the
     reading id, so it spreads evenly however skewed the users are.
     """
     cols = [f.name for f in TELEMETRY.fields]
-    others = [c for c in cols if c not in ("reading_id", "received_at")]
-    dedup = raw.groupBy("reading_id").agg(F.min(F.struct("received_at", *others)).alias("_first"))
-    out = dedup.select("reading_id", *[F.col(f"_first.{c}").alias(c) for c in cols if c != "reading_id"])
-    return nan_to_null_all(out.select(*cols))
+    first = Window.partitionBy("reading_id").orderBy(F.col("received_at").asc_nulls_last())
+    dedup = raw.select(*cols).withColumn("_rn", F.row_number().over(first)).where(F.col("_rn") == 1)
+    return nan_to_null_all(dedup.drop("_rn"))
 
 
 def order_samples(readings: DataFrame, rows_per_segment: int = ROWS_PER_SEGMENT) -> DataFrame:
