@@ -272,3 +272,17 @@ SELECT 'cleaned', col, CAST(nulls AS BIGINT), CAST(n AS BIGINT) FROM (
 ) UNPIVOT (nulls FOR col IN (user_id, row_idx, reading_id, timestamp, scroll_speed, swipe_count,
                              touches_per_minute, session_duration, screen_on_off, active_app))
 """
+
+# Features and label of every window (the stream's emitted set).
+WINDOW_SCORES_SQL = _PRELUDE + """
+SELECT user_id, window_id, label_score, CAST(label AS BIGINT) AS label, avg_scroll_speed, burst_scrolls,
+       swipe_intensity, touch_variation, engagement_spike, compulsive_score
+FROM features
+"""
+
+# Accepted readings: earliest delivery per reading id, NaN as NULL, sample time present.
+ACCEPTED_TELEMETRY_SQL = _PRELUDE + """
+SELECT reading_id, user_id, timestamp, scroll_speed, swipe_count, touches_per_minute, session_duration,
+       screen_on_off, active_app, received_at
+FROM readings WHERE timestamp IS NOT NULL
+"""

@@ -58,11 +58,16 @@ def append_new_quarantine(spark: SparkSession, rows: DataFrame, path: str) -> No
     rows.select(*TELEMETRY_COLUMNS).write.mode("append").parquet(path)
 
 
-def ingest_telemetry(spark: SparkSession, raw: DataFrame, accepted_path: str, quarantine_path: str) -> DataFrame:
-    """Validate, deduplicate and store delivered telemetry; returns the accepted table."""
+def ingest_telemetry_batch(spark: SparkSession, raw: DataFrame, accepted_path: str, quarantine_path: str) -> None:
+    """Validate, deduplicate and append one delivery of telemetry."""
     accepted, quarantine = accept_readings(raw)
     append_new_readings(spark, accepted, accepted_path)
     append_new_quarantine(spark, quarantine, quarantine_path)
+
+
+def ingest_telemetry(spark: SparkSession, raw: DataFrame, accepted_path: str, quarantine_path: str) -> DataFrame:
+    """Validate, deduplicate and store delivered telemetry; returns the accepted table."""
+    ingest_telemetry_batch(spark, raw, accepted_path, quarantine_path)
     return read_accepted(spark, accepted_path)
 
 

@@ -81,15 +81,18 @@ def write_features(features: DataFrame, path: str, mode: str = "errorifexists")
 def write_telemetry_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Headed delimited text, no index column, microsecond timestamps.
 
-    Quotes are escaped by doubling, so commas, quotes, tabs and line breaks in
-    text survive; NULL is written as an empty field and an empty string as
-    ``""``, so the two stay apart.
+    Quotes are escaped by doubling and surrounding white space is kept, so
+    commas, quotes, tabs, line breaks and padding in text survive; NULL is
+    written as an empty field and an empty string as ``""``, so the two stay
+    apart.
     """
     (
         df.select(*[f.name for f in TELEMETRY.fields])
         .write.mode(mode)
         .option("header", True)
         .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("timestampNTZFormat", TIMESTAMP_FORMAT)
         .csv(path)
     )
@@ -102,6 +105,8 @@ def read_telemetry_csv(spark: SparkSession, path: str) -> DataFrame:
         .option("header", True)
         .option("escape", '"')
         .option("multiLine", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("timestampNTZFormat", TIMESTAMP_FORMAT)
         .option("mode", "FAILFAST")
         .csv(path)
