@@ -1,6 +1,7 @@
 """Jobs compared with their reference SQL (DuckDB) on the sf0.01 tables."""
 
 import math
+import numbers
 
 import duckdb
 import pandas as pd
@@ -44,6 +45,10 @@ def canon(v):
         if math.isnan(v):
             return None
         return int(v) if v.is_integer() and abs(v) < 2**53 else round(v, 6)
+    if isinstance(v, numbers.Integral):
+        return int(v)
+    if isinstance(v, numbers.Real):
+        return canon(float(v))
     if hasattr(v, "tolist"):
         return str(v.tolist())
     if isinstance(v, (list, tuple)):
