@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import anomalies, cleaning, features, scaling, tensors
+from ..operators import anomalies, cleaning, features, scaling, splits, tensors
 from ..operators.windows import sampling_interval
 from ..session import new_run_dir
 from ..sources import ingest, stores
@@ -267,3 +267,30 @@ def inject_point_anomalies_job(spark: SparkSession, root: str) -> DataFrame:
 def inject_block_anomalies_job(spark: SparkSession, root: str) -> DataFrame:
     """A stand-in series with up to three 30-row runs per user boosted to compulsive levels."""
     return anomalies.inject_block_anomalies(_ordered_values(spark, root))
+
+
+# -- splits ----------------------------------------------------------------
+
+
+def labelled_windows(spark: SparkSession, root: str, job: str) -> DataFrame:
+    return window_plan(spark, root, job).labels().select("user_id", "window_id", "label")
+
+
+def stratified_split_job(spark: SparkSession, root: str) -> DataFrame:
+    """60/20/20 split of the labelled windows keeping label shares (unstratified when a label is rare)."""
+    return splits.stratified_split(labelled_windows(spark, root, "stratified_split"))
+
+
+def fallback_split_job(spark: SparkSession, root: str) -> DataFrame:
+    """The same split sizes without strata."""
+    return splits.fallback_split(labelled_windows(spark, root, "fallback_split"))
+
+
+def split_by_user_job(spark: SparkSession, root: str) -> DataFrame:
+    """Users divided 60/20/20; each window follows its user."""
+    return splits.split_by_user(labelled_windows(spark, root, "split_by_user"))
+
+
+def class_weights_job(spark: SparkSession, root: str) -> DataFrame:
+    """Balanced class weights from the training split's label counts."""
+    return splits.class_weights(splits.stratified_split(labelled_windows(spark, root, "class_weights")))
