@@ -76,10 +76,22 @@ def ordered_and_filled(readings: DataFrame, rows_per_segment: int = ROWS_PER_SEG
 
     Equal to ``backward_fill(forward_fill(order_samples(readings)))``: after a
     forward fill only leading NULLs remain, and those take the next known value.
+    Also adds ``gap_us``, the microseconds since the previous row's filled time
+    (NULL for row 0), taken in the same pass. Known times sort before missing
+    ones, so a row with a known time follows a row whose time was known too,
+    and a row whose time was filled repeats the time before it (gap 0).
     """
-    staged = time_segments(readings, KEYS, "timestamp", rows_per_segment)
-    out = segmented_scan(staged, KEYS, "_segment", ["timestamp", TIE], index="row_idx", fill=FILLED)
-    return out.drop("_segment")
+    staged = time_segments(readings, KEYS, "timestamp", rows_per_segment).withColumn("_raw_ts", F.col("timestamp"))
+    out = segmented_scan(
+        staged, KEYS, "_segment", ["timestamp", TIE], index="row_idx", fill=FILLED, prev={"_prev_ts": "timestamp"}
+    )
+    gap = (
+        F.when(F.col("row_idx") == 0, F.lit(None))
+        .when(F.col("_raw_ts").isNull(), F.when(F.col("timestamp").isNotNull(), F.lit(0)))
+        .otherwise(F.timestamp_diff("MICROSECOND", F.col("_prev_ts"), F.col("timestamp")))
+        .cast("long")
+    )
+    return out.withColumn("gap_us", gap).drop("_segment", "_prev_ts", "_raw_ts")
 
 
 def drop_incomplete(filled: DataFrame) -> DataFrame:
@@ -110,6 +122,16 @@ def incomplete_users(filled: DataFrame) -> DataFrame:
     return out.where(F.size("missing") > 0)
 
 
+def clean_series(readings: DataFrame, rows_per_segment: int = ROWS_PER_SEGMENT) -> DataFrame:
+    """The cleaned series of :func:`clean_telemetry` plus each row's ``gap_us``.
+
+    Window preparation stores this once, so the sampling interval reads the
+    gaps instead of ordering every series a second time.
+    """
+    filled = ordered_and_filled(readings, rows_per_segment)
+    return drop_incomplete(filled).select(*CLEAN_COLUMNS, "gap_us")
+
+
 def clean_telemetry(readings: DataFrame, rows_per_segment: int = ROWS_PER_SEGMENT) -> DataFrame:
     """Distinct readings to cleaned series: ordered, filled, incomplete users dropped.
 
@@ -117,8 +139,7 @@ def clean_telemetry(readings: DataFrame, rows_per_segment: int = ROWS_PER_SEGMEN
     swipe_count, touches_per_minute, session_duration, screen_on_off,
     active_app``. Cleaning the output again returns it unchanged.
     """
-    filled = ordered_and_filled(readings, rows_per_segment)
-    return drop_incomplete(filled).select(*CLEAN_COLUMNS)
+    return clean_series(readings, rows_per_segment).select(*CLEAN_COLUMNS)
 
 
 def null_profile(readings: DataFrame, cleaned: DataFrame) -> DataFrame:

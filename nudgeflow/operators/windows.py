@@ -24,13 +24,20 @@ STEP_SECONDS = 10
 def sample_gaps(cleaned: DataFrame, rows_per_segment: int = ROWS_PER_SEGMENT) -> DataFrame:
     """Microseconds and seconds since each user's previous row (NULL for row 0).
 
+    A cleaned series that already carries ``gap_us`` (see
+    ``cleaning.clean_series``) is read as it is; otherwise the gaps are taken
+    by an ordered scan over ``row_idx``.
     Columns: ``user_id, row_idx, gap_us, gap_seconds``.
     """
-    staged = cleaned.select("user_id", "row_idx", "timestamp").withColumn(
-        "_segment", index_segments("row_idx", rows_per_segment)
-    )
-    scanned = segmented_scan(staged, KEYS, "_segment", ["row_idx"], prev={"_prev_ts": "timestamp"})
-    gap = F.timestamp_diff("MICROSECOND", F.col("_prev_ts"), F.col("timestamp"))
+    if "gap_us" in cleaned.columns:
+        gap = F.col("gap_us")
+        scanned = cleaned
+    else:
+        staged = cleaned.select("user_id", "row_idx", "timestamp").withColumn(
+            "_segment", index_segments("row_idx", rows_per_segment)
+        )
+        scanned = segmented_scan(staged, KEYS, "_segment", ["row_idx"], prev={"_prev_ts": "timestamp"})
+        gap = F.timestamp_diff("MICROSECOND", F.col("_prev_ts"), F.col("timestamp"))
     return scanned.select(
         "user_id", "row_idx", gap.alias("gap_us"), (gap.cast("double") / F.lit(1e6)).alias("gap_seconds")
     )

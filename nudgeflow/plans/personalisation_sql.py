@@ -14,7 +14,9 @@ FROM policy_settings p, range(p.n_states) r1(s), range(p.n_actions) r2(a)
 _REPLAY = """
 WITH RECURSIVE steps AS (
   SELECT t.*, row_number() OVER (PARTITION BY t.policy_id ORDER BY t.seq) AS k
-  FROM (SELECT DISTINCT policy_id, seq, state, action, reward, next_state FROM policy_transitions) t
+  FROM (SELECT DISTINCT ON (policy_id, seq) policy_id, seq, state, action, reward, next_state
+        FROM policy_transitions
+        ORDER BY policy_id, seq, logged_at, state, action, reward, next_state) t
   JOIN policy_settings USING (policy_id)
 ),
 replay AS (

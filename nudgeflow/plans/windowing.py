@@ -2,8 +2,8 @@
 
 ``WindowPlan`` wires the operators into one lazy plan:
 
-    distinct readings -> cleaned series -> scaler -> standardised rows
-    cleaned series -> gaps -> sampling interval -> window geometry
+    distinct readings -> cleaned series (with gaps) -> scaler -> standardised rows
+    gaps -> sampling interval -> window geometry
     standardised rows x geometry -> window members -> gathered windows
     gathered windows -> six features, label score, label, tensor
 
@@ -21,7 +21,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..operators.cleaning import ROWS_PER_SEGMENT, clean_telemetry, distinct_readings
+from ..operators.cleaning import CLEAN_COLUMNS, ROWS_PER_SEGMENT, clean_series, distinct_readings
 from ..operators.features import LABEL_THRESHOLD, features_of_steps, gather_windows
 from ..operators.scaling import CHANNELS, scaler_apply, scaler_fit
 from ..operators.tensors import channel_list, pack_tensor
@@ -76,13 +76,18 @@ class WindowPlan:
         return distinct_readings(self.raw)
 
     @cached_property
-    def cleaned(self) -> DataFrame:
-        cleaned = clean_telemetry(self.readings, self.rows_per_segment)
+    def series(self) -> DataFrame:
+        """The cleaned series with each row's gap to the previous one (``gap_us``)."""
+        series = clean_series(self.readings, self.rows_per_segment)
         if self.materialize_to:
             path = f"{self.materialize_to}/cleaned"
-            cleaned.write.parquet(path)
-            cleaned = cleaned.sparkSession.read.parquet(path)
-        return cleaned
+            series.write.parquet(path)
+            series = series.sparkSession.read.parquet(path)
+        return series
+
+    @cached_property
+    def cleaned(self) -> DataFrame:
+        return self.series.select(*CLEAN_COLUMNS)
 
     @cached_property
     def scaler(self) -> DataFrame:
@@ -94,7 +99,7 @@ class WindowPlan:
 
     @cached_property
     def gaps(self) -> DataFrame:
-        return sample_gaps(self.cleaned, self.rows_per_segment)
+        return sample_gaps(self.series, self.rows_per_segment)
 
     @cached_property
     def interval(self) -> DataFrame:
