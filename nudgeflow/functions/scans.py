@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 
 from .columns import epoch_micros
 
-_LONG_MAX = (1 << 63) - 1
+# Segment of the rows whose time is NULL: they sort after every known time.
+NULL_TIME_SEGMENT = (1 << 63) - 1
 
 
 def time_segments(
@@ -32,31 +33,43 @@ def time_segments(
 ) -> DataFrame:
     """Add a segment number that grows with ``ts`` inside each series.
 
-    Each series' time range is cut into ``ceil(rows / rows_per_segment)`` equal
-    spans, so a segment holds about ``rows_per_segment`` rows when sampling is
-    even. Rows with a NULL time sort last and share the final segment.
+    A series of more than ``rows_per_segment`` rows has its time range cut into
+    ``ceil(rows / rows_per_segment)`` equal spans, so a segment holds about
+    ``rows_per_segment`` rows when sampling is even; shorter series are one
+    segment (0). Rows with a NULL time sort last and share the final segment.
+
+    Only the long series need their time range, and there are at most
+    ``total rows / rows_per_segment`` of them, so that table is broadcast: the
+    rows are never shuffled by series key here, which would send a hot series
+    to one task.
     """
     us = epoch_micros(ts)
     stats = df.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("_seg_n"),
         F.min(us).alias("_seg_lo"),
         F.max(us).alias("_seg_hi"),
-    )
+    ).where(F.col("_seg_n") > F.lit(rows_per_segment))
     n_seg = F.floor((F.col("_seg_n") + F.lit(rows_per_segment - 1)) / F.lit(rows_per_segment)).cast("long")
     width = F.greatest(
         F.lit(1).cast("long"),
         F.floor((F.col("_seg_hi") - F.col("_seg_lo") + F.lit(1) + n_seg - F.lit(1)) / n_seg).cast("long"),
     )
-    stats = stats.select(*keys, "_seg_lo", width.alias("_seg_w"))
-    seg = F.when(us.isNull(), F.lit(_LONG_MAX)).otherwise(
-        F.floor((us - F.col("_seg_lo")) / F.col("_seg_w")).cast("long")
+    long_series = stats.select(*keys, "_seg_lo", width.alias("_seg_w"))
+    # Never NULL, and declared so (the coalesce), which keeps the optimizer from
+    # adding NULL checks on one side of the stitching join but not the other.
+    seg = F.coalesce(
+        F.when(us.isNull(), F.lit(NULL_TIME_SEGMENT))
+        .when(F.col("_seg_w").isNull(), F.lit(0).cast("long"))
+        .otherwise(F.floor((us - F.col("_seg_lo")) / F.col("_seg_w")).cast("long")),
+        F.lit(NULL_TIME_SEGMENT),
     )
-    return df.join(stats, list(keys), "left").withColumn(out, seg).drop("_seg_lo", "_seg_w")
+    joined = df.join(F.broadcast(long_series), list(keys), "left")
+    return joined.withColumn(out, seg).drop("_seg_lo", "_seg_w")
 
 
 def index_segments(index: str, rows_per_segment: int) -> Column:
     """Segment number of an existing 0-based position column."""
-    return F.floor(F.col(index) / F.lit(rows_per_segment)).cast("long")
+    return F.coalesce(F.floor(F.col(index) / F.lit(rows_per_segment)).cast("long"), F.lit(0).cast("long"))
 
 
 def segmented_scan(
@@ -74,7 +87,8 @@ def segmented_scan(
     """Ordered per-series computations, run segment by segment.
 
     Rows are ordered by ``order`` (ascending, NULLs last) within ``keys``;
-    ``segment`` must never decrease along that order.
+    ``segment`` must never decrease along that order. Rows with a NULL key are
+    dropped.
 
     * ``index``: name of a new 0-based position of each row in its series.
     * ``ffill``: columns replaced by their last non-NULL value so far.
@@ -88,6 +102,11 @@ def segmented_scan(
     fwd_cols = ffill + fill
     bwd_cols = bfill + fill
     part = keys + [segment]
+    # A row without a series key belongs to no series. Filtering here, before
+    # the two branches below split, keeps their shuffles identical, so Spark
+    # runs the shuffle once and reuses it.
+    for k in keys:
+        df = df.where(F.col(k).isNotNull())
 
     wp = Window.partitionBy(*part)
     asc = [F.col(c).asc_nulls_last() for c in order]
@@ -129,7 +148,9 @@ def segmented_scan(
         carries.append(F.lag(f"_seg_tail_{new}").over(ws).alias(f"_carry_p_{new}"))
     seg = seg.select(*carries)
 
-    out = rows.join(seg, part, "inner")
+    # Every row has its segment's row. A left join (rather than inner) adds no
+    # inferred filters to the rows, so both branches read one shared shuffle.
+    out = rows.join(seg, part, "left")
     result = {}
     if index:
         result[index] = (F.col("_scan_off") + F.col("_scan_li")).cast("long")

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import nan_to_null_all
-from ..functions.scans import index_segments, segmented_scan, time_segments
+from ..functions.scans import NULL_TIME_SEGMENT, index_segments, segmented_scan, time_segments
 from ..sources.tables import TELEMETRY
 
 KEYS = ["user_id"]
@@ -81,17 +81,17 @@ def ordered_and_filled(readings: DataFrame, rows_per_segment: int = ROWS_PER_SEG
     ones, so a row with a known time follows a row whose time was known too,
     and a row whose time was filled repeats the time before it (gap 0).
     """
-    staged = time_segments(readings, KEYS, "timestamp", rows_per_segment).withColumn("_raw_ts", F.col("timestamp"))
+    staged = time_segments(readings, KEYS, "timestamp", rows_per_segment)
     out = segmented_scan(
         staged, KEYS, "_segment", ["timestamp", TIE], index="row_idx", fill=FILLED, prev={"_prev_ts": "timestamp"}
     )
     gap = (
         F.when(F.col("row_idx") == 0, F.lit(None))
-        .when(F.col("_raw_ts").isNull(), F.when(F.col("timestamp").isNotNull(), F.lit(0)))
+        .when(F.col("_segment") == F.lit(NULL_TIME_SEGMENT), F.when(F.col("timestamp").isNotNull(), F.lit(0)))
         .otherwise(F.timestamp_diff("MICROSECOND", F.col("_prev_ts"), F.col("timestamp")))
         .cast("long")
     )
-    return out.withColumn("gap_us", gap).drop("_segment", "_prev_ts", "_raw_ts")
+    return out.withColumn("gap_us", gap).drop("_segment", "_prev_ts")
 
 
 def drop_incomplete(filled: DataFrame) -> DataFrame:

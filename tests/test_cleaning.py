@@ -105,3 +105,24 @@ def test_segmented_scan_equals_whole_series_windows(spark):
     )
     cols = ["reading_id", "row_idx", "scroll_speed", "active_app", "prev_app"]
     assert sorted(got.select(*cols).collect()) == sorted(want.select(*cols).collect())
+
+
+def test_series_and_gaps_do_not_depend_on_segment_size(spark):
+    """Tiny segments give the same cleaned series and gaps as whole-series scans."""
+    from nudgeflow.operators import windows
+
+    rng = random.Random(11)
+    rows = []
+    for i in range(300):
+        user = 1 if i < 220 else rng.randint(2, 3)  # one hot user with most rows
+        sec = rng.choice([None] + [rng.randint(0, 400)] * 6)
+        rows.append(reading(i, user, sec, scroll=rng.choice([None, rng.random()]), app=rng.choice([None, "X"])))
+    readings = cleaning.distinct_readings(frame(spark, rows))
+    tiny = cleaning.clean_series(readings, rows_per_segment=5)
+    whole = cleaning.clean_series(readings, rows_per_segment=10**6)
+    assert sorted(tiny.collect()) == sorted(whole.collect())
+    # The gaps taken in the cleaning pass equal gaps taken afterwards from the filled times.
+    scanned = windows.sample_gaps(whole.drop("gap_us"))
+    got = {(r.user_id, r.row_idx): r.gap_us for r in whole.collect()}
+    want = {(r.user_id, r.row_idx): r.gap_us for r in scanned.collect()}
+    assert got == want
