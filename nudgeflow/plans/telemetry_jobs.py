@@ -186,11 +186,15 @@ def user_compulsive_summary_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def store_windows(plan: WindowPlan) -> str:
-    """Write the windows table, the fitted scaler and the label counts of a plan."""
+    """Write the windows table, the fitted scaler and the label counts of a plan.
+
+    The label counts are taken from the stored table, so the windows are built once.
+    """
     run = plan.materialize_to
     stores.write_windows(plan.window_table(), f"{run}/windows")
     stores.write_parquet(plan.scaler, f"{run}/scaler")
-    stores.write_parquet(label_counts(plan.labels()), f"{run}/label_distribution")
+    stored = plan.raw.sparkSession.read.parquet(f"{run}/windows")
+    stores.write_parquet(label_counts(stored), f"{run}/label_distribution")
     return f"{run}/windows"
 
 
@@ -273,7 +277,15 @@ def inject_block_anomalies_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def labelled_windows(spark: SparkSession, root: str, job: str) -> DataFrame:
-    return window_plan(spark, root, job).labels().select("user_id", "window_id", "label")
+    """Window keys and labels, written once to the run folder and read back.
+
+    A split reads its input several times (label counts, ranking, stitching);
+    reading a stored table keeps each read from rebuilding every window.
+    """
+    plan = window_plan(spark, root, job)
+    path = f"{plan.materialize_to}/labels"
+    plan.labels().select("user_id", "window_id", "label").write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def stratified_split_job(spark: SparkSession, root: str) -> DataFrame:
