@@ -73,19 +73,23 @@ def forward(weights: dict[str, np.ndarray], x: np.ndarray) -> np.ndarray:
 
 
 def score_sequences(windows: DataFrame, weights: dict[str, np.ndarray]) -> DataFrame:
-    """``user_id, window_id, y_prob`` for every window; NULL when its tensor holds a NULL."""
+    """``user_id, window_id, y_prob`` for every window; NULL when its tensor holds a NULL.
+
+    Tensors are flattened on the JVM side (``flatten``), so each Arrow batch
+    arrives as flat float arrays that NumPy stacks without per-value Python work.
+    """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             probs = np.full(len(pdf), np.nan)
-            tensors = pdf["tensor"].tolist()
-            lengths = np.array([len(t) for t in tensors])
-            for n in np.unique(lengths):
-                idx = np.nonzero(lengths == n)[0]
-                arr = np.array(
-                    [[[np.nan if v is None else v for v in step] for step in tensors[i]] for i in idx],
-                    dtype=np.float64,
-                )
+            steps = pdf["n_steps"].to_numpy()
+            flat = pdf["flat"].to_numpy()
+            sizes = np.array([0 if v is None else len(v) for v in flat])
+            for n, size in {(int(a), int(b)) for a, b in zip(steps, sizes)}:
+                if n == 0 or size == 0:
+                    continue
+                idx = np.nonzero((steps == n) & (sizes == size))[0]
+                arr = np.stack([np.asarray(flat[i], dtype=np.float64) for i in idx]).reshape(len(idx), n, size // n)
                 ok = ~np.isnan(arr).reshape(len(idx), -1).any(axis=1)
                 if ok.any():
                     probs[idx[ok]] = forward(weights, arr[ok])
@@ -93,6 +97,7 @@ def score_sequences(windows: DataFrame, weights: dict[str, np.ndarray]) -> DataF
                 {"user_id": pdf["user_id"], "window_id": pdf["window_id"], "y_prob": pd.Series(probs).where(~np.isnan(probs), None)}
             )
 
-    return windows.select("user_id", "window_id", "tensor").mapInPandas(
-        run, "user_id long, window_id long, y_prob double"
+    staged = windows.select(
+        "user_id", "window_id", F.size("tensor").alias("n_steps"), F.flatten("tensor").alias("flat")
     )
+    return staged.mapInPandas(run, "user_id long, window_id long, y_prob double")
