@@ -104,6 +104,9 @@ def read_telemetry_csv(spark: SparkSession, path: str) -> DataFrame:
         spark.read.schema(TELEMETRY)
         .option("header", True)
         .option("escape", '"')
+        # An unquoted empty field reads as this marker and so as NULL, while a
+        # quoted "" stays an empty string.
+        .option("nullValue", "\u0000")
         .option("multiLine", True)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
@@ -117,15 +120,28 @@ def read_telemetry_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_interactions_csv(spark: SparkSession, path: str) -> DataFrame:
-    """The interaction log as text: the documented five columns, ``#`` comment lines allowed."""
-    return (
-        spark.read.schema(INTERACTIONS)
+    """The interaction log as text: the documented five columns, ``#`` comment lines allowed.
+
+    Times may be written with a space or a ``T`` between date and time, with
+    or without fractional seconds; an empty feedback field is NULL.
+    """
+    as_text = StructType([StructField(f.name, StringType()) for f in INTERACTIONS.fields])
+    raw = (
+        spark.read.schema(as_text)
         .option("header", True)
         .option("comment", "#")
         .option("ignoreLeadingWhiteSpace", True)
-        .option("timestampNTZFormat", TIMESTAMP_FORMAT)
+        .option("multiLine", True)
+        .option("escape", '"')
         .csv(path)
     )
+    return raw.select(
+        F.col("user_id").cast("long"),
+        F.to_timestamp_ntz(F.trim(F.col("timestamp"))).alias("timestamp"),
+        "nudge_type",
+        "action_taken",
+        "feedback",
+    )
 
 
 def read_rewards_csv(spark: SparkSession, path: str, header: bool | None = None) -> DataFrame:
