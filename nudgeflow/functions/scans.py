@@ -100,7 +100,11 @@ def segmented_scan(
     ffill, bfill, fill = list(ffill), list(bfill), list(fill)
     prev = dict(prev or {})
     fwd_cols = ffill + fill
-    bwd_cols = bfill + fill
+    # A full backward fill needs a descending pass. After a forward fill only a
+    # series' leading NULLs remain, and their next known value is the series'
+    # first known value, which the per-segment table gives: ``fill`` columns
+    # need no second pass over the rows.
+    bwd_cols = bfill
     part = keys + [segment]
     # A row without a series key belongs to no series. Filtering here, before
     # the two branches below split, keeps their shuffles identical, so Spark
@@ -130,7 +134,7 @@ def segmented_scan(
     aggs = [F.count(F.lit(1)).alias("_scan_n")]
     for c in fwd_cols:
         aggs.append(F.max_by(c, F.when(F.col(c).isNotNull(), li)).alias(f"_seg_last_{c}"))
-    for c in bwd_cols:
+    for c in bwd_cols + fill:
         aggs.append(F.min_by(c, F.when(F.col(c).isNotNull(), li)).alias(f"_seg_first_{c}"))
     for new, c in prev.items():
         aggs.append(F.max_by(c, li).alias(f"_seg_tail_{new}"))
@@ -144,6 +148,11 @@ def segmented_scan(
         carries.append(F.last(f"_seg_last_{c}", ignorenulls=True).over(before).alias(f"_carry_f_{c}"))
     for c in bwd_cols:
         carries.append(F.last(f"_seg_first_{c}", ignorenulls=True).over(after).alias(f"_carry_b_{c}"))
+    whole = Window.partitionBy(*keys).orderBy(F.col(segment).asc()).rowsBetween(
+        Window.unboundedPreceding, Window.unboundedFollowing
+    )
+    for c in fill:
+        carries.append(F.first(f"_seg_first_{c}", ignorenulls=True).over(whole).alias(f"_carry_s_{c}"))
     for new in prev:
         carries.append(F.lag(f"_seg_tail_{new}").over(ws).alias(f"_carry_p_{new}"))
     seg = seg.select(*carries)
@@ -159,9 +168,7 @@ def segmented_scan(
     for c in bfill:
         result[c] = F.coalesce(F.col(f"_scan_b_{c}"), F.col(f"_carry_b_{c}"))
     for c in fill:
-        result[c] = F.coalesce(
-            F.col(f"_scan_f_{c}"), F.col(f"_carry_f_{c}"), F.col(f"_scan_b_{c}"), F.col(f"_carry_b_{c}")
-        )
+        result[c] = F.coalesce(F.col(f"_scan_f_{c}"), F.col(f"_carry_f_{c}"), F.col(f"_carry_s_{c}"))
     for new in prev:
         result[new] = F.when(F.col("_scan_li") == 0, F.col(f"_carry_p_{new}")).otherwise(F.col(f"_scan_p_{new}"))
     out = out.withColumns(result)
