@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import anomalies, cleaning, features, scaling, splits, tensors
+from ..operators import anomalies, apps, cleaning, features, scaling, splits, tensors
 from ..operators.windows import sampling_interval
 from ..session import new_run_dir
 from ..sources import ingest, stores
@@ -182,6 +182,14 @@ def user_compulsive_summary_job(spark: SparkSession, root: str) -> DataFrame:
     return user_summary(window_plan(spark, root, "user_compulsive_summary").windows)
 
 
+def app_compulsive_share_job(spark: SparkSession, root: str) -> DataFrame:
+    """Per app: users, readings, readings inside flagged windows and their share."""
+    plan = window_plan(spark, root, "app_compulsive_share")
+    path = f"{plan.materialize_to}/labels"
+    plan.labels().write.parquet(path)
+    return apps.app_compulsive_share(plan.cleaned, plan.members, spark.read.parquet(path))
+
+
 # -- stored windows and features ------------------------------------------
 
 

@@ -286,3 +286,23 @@ SELECT reading_id, user_id, timestamp, scroll_speed, swipe_count, touches_per_mi
        screen_on_off, active_app, received_at
 FROM readings WHERE timestamp IS NOT NULL
 """
+
+# Per app key: users, readings, readings inside a flagged window, and the share.
+APP_COMPULSIVE_SHARE_SQL = _PRELUDE + r""",
+flag AS (
+  SELECT m.user_id, m.row_idx, max(f.label) AS flagged
+  FROM members m JOIN features f USING (user_id, window_id)
+  GROUP BY m.user_id, m.row_idx
+),
+per_user AS (
+  SELECT lower(regexp_replace(
+           regexp_replace(c.active_app, '^[\t\n\x0B\f\r\p{Z}]+|[\t\n\x0B\f\r\p{Z}]+$', '', 'g'),
+           '[\t\n\x0B\f\r\p{Z}]+', ' ', 'g')) AS app,
+         c.user_id, count(*) AS readings, sum(coalesce(flag.flagged, 0)) AS flagged
+  FROM cleaned c LEFT JOIN flag USING (user_id, row_idx)
+  GROUP BY ALL
+)
+SELECT app, CAST(count(*) AS BIGINT) AS users, CAST(sum(readings) AS BIGINT) AS readings,
+       CAST(sum(flagged) AS BIGINT) AS flagged_readings, sum(flagged) / sum(readings) AS flagged_share
+FROM per_user GROUP BY app
+"""
