@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import anomalies, apps, cleaning, features, scaling, splits, tensors
+from ..operators import anomalies, apps, cleaning, features, scaling, sessions, splits, tensors
 from ..operators.windows import sampling_interval
 from ..session import new_run_dir
 from ..sources import ingest, stores
@@ -190,6 +190,11 @@ def app_compulsive_share_job(spark: SparkSession, root: str) -> DataFrame:
     return apps.app_compulsive_share(plan.cleaned, plan.members, spark.read.parquet(path))
 
 
+def usage_sessions_job(spark: SparkSession, root: str) -> DataFrame:
+    """Each user's usage sessions (pauses over five minutes end a session)."""
+    return sessions.usage_sessions(window_plan(spark, root, "usage_sessions").series)
+
+
 # -- stored windows and features ------------------------------------------
 
 

@@ -306,3 +306,19 @@ SELECT app, CAST(count(*) AS BIGINT) AS users, CAST(sum(readings) AS BIGINT) AS
        CAST(sum(flagged) AS BIGINT) AS flagged_readings, sum(flagged) / sum(readings) AS flagged_share
 FROM per_user GROUP BY app
 """
+
+# Sessions: a gap over 300 s (or none) starts one; named by the first row's position.
+USAGE_SESSIONS_SQL = _PRELUDE + """,
+tagged AS (
+  SELECT c.*, max(CASE WHEN c.row_idx = 0 OR g.gap_us IS NULL OR g.gap_us > 300000000 THEN c.row_idx END)
+           OVER (PARTITION BY c.user_id ORDER BY c.row_idx ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+           AS session_start
+  FROM cleaned c JOIN gaps g USING (user_id, row_idx)
+)
+SELECT user_id, CAST(session_start AS BIGINT) AS session_start, min(timestamp) AS start_ts, max(timestamp) AS end_ts,
+       CAST(count(*) AS BIGINT) AS readings,
+       (epoch_us(max(timestamp)) - epoch_us(min(timestamp))) / 1e6 AS duration_seconds,
+       avg(scroll_speed) AS mean_scroll_speed, sum(swipe_count) AS swipes,
+       avg(touches_per_minute) AS mean_touches_per_minute
+FROM tagged GROUP BY user_id, session_start
+"""
