@@ -49,3 +49,47 @@ def test_stream_reward_totals_ignore_repeats(spark):
     got = sorted(totals.current_totals(spark, f"{base}/deltas").collect())
     want = sorted(nudges.reward_summary(nudges.distinct_rewards(spark.createDataFrame(rows, REWARDS))).collect())
     assert got == want
+
+
+def test_stream_window_scores_equal_batch_windows(spark):
+    from nudgeflow.plans.windowing import WindowPlan
+    from nudgeflow.sources.tables import TELEMETRY
+    from nudgeflow.streaming import windows
+
+    rng = random.Random(17)
+    base = tempfile.mkdtemp(prefix="nudgeflow-test-")
+    t0 = dt.datetime(2026, 3, 2)
+    rows, rid = [], 0
+    # Made-up readings: user 1 holds most rows; user 2 reports touches only later;
+    # user 3 never reports touches; some values and times are missing.
+    for user, n in ((1, 160), (2, 40), (3, 20)):
+        t = t0
+        for i in range(n):
+            t = t + dt.timedelta(seconds=rng.choice([1, 2, 3, 3, 4]))
+            touch = None if user == 3 or (user == 2 and i < 15) else rng.uniform(0, 40)
+            scroll = None if rng.random() < 0.1 else rng.uniform(-1, 3)
+            ts = None if rng.random() < 0.03 else t
+            delay = dt.timedelta(seconds=rng.choice([1, 2, 5, 30, 200]))
+            rows.append((rid, user, ts, scroll, float(rng.randint(0, 5)), touch, rng.uniform(5, 500), 1, "app",
+                         t + delay))
+            rid += 1
+    rows += [r[:-1] + (r[-1] + dt.timedelta(seconds=20),) for r in rows[::17]]  # re-deliveries
+    table = spark.createDataFrame(rows, TELEMETRY)
+    frozen = WindowPlan(table)
+    scaler, geometry = frozen.scaler, frozen.geometry
+    want = sorted(frozen.windows.select(*windows.OUTPUT).collect())
+    lateness = windows.lateness_bound(table)
+    arrivals = sorted(rows, key=lambda r: r[-1])
+    for k in range(3):  # three deliveries in arrival order, one stream run (and restart) each
+        part = arrivals[k * len(arrivals) // 3:(k + 1) * len(arrivals) // 3]
+        deliver(spark, part, TELEMETRY, f"{base}/source")
+        windows.stream_window_scores(spark, f"{base}/source", scaler, geometry, lateness, f"{base}/state",
+                                     f"{base}/emitted", f"{base}/checkpoint")
+    windows.flush_window_scores(spark, f"{base}/state", f"{base}/emitted", scaler, geometry)
+    got = windows.emitted_windows(spark, f"{base}/emitted").select(*windows.OUTPUT)
+    assert got.count() == got.select("user_id", "window_id").distinct().count()  # each window once
+    assert len(want) > 20
+    got_rows = sorted(got.collect())
+    assert [(r.user_id, r.window_id, r.label) for r in got_rows] == [(r.user_id, r.window_id, r.label) for r in want]
+    for a, b in zip(got_rows, want):
+        assert [a[c] for c in windows.OUTPUT[2:]] == pytest.approx([b[c] for c in windows.OUTPUT[2:]], nan_ok=True)
