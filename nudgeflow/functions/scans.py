@@ -30,6 +30,7 @@ def time_segments(
     ts: str,
     rows_per_segment: int,
     out: str = "_segment",
+    sizing: DataFrame | None = None,
 ) -> DataFrame:
     """Add a segment number that grows with ``ts`` inside each series.
 
@@ -38,13 +39,18 @@ def time_segments(
     ``rows_per_segment`` rows when sampling is even; shorter series are one
     segment (0). Rows with a NULL time sort last and share the final segment.
 
+    ``sizing`` (default ``df``) is the table the series lengths and time
+    ranges are taken from. Any segmentation gives the same scan results, so an
+    upstream table (say, before de-duplication) may size the segments and save
+    evaluating ``df`` twice.
+
     Only the long series need their time range, and there are at most
     ``total rows / rows_per_segment`` of them, so that table is broadcast: the
     rows are never shuffled by series key here, which would send a hot series
     to one task.
     """
     us = epoch_micros(ts)
-    stats = df.groupBy(*keys).agg(
+    stats = (df if sizing is None else sizing).groupBy(*keys).agg(
         F.count(F.lit(1)).alias("_seg_n"),
         F.min(us).alias("_seg_lo"),
         F.max(us).alias("_seg_hi"),

@@ -71,7 +71,9 @@ def backward_fill(ordered: DataFrame, columns=FILLED, rows_per_segment: int = RO
     return segmented_scan(staged, KEYS, "_segment", ["row_idx"], bfill=list(columns)).drop("_segment")
 
 
-def ordered_and_filled(readings: DataFrame, rows_per_segment: int = ROWS_PER_SEGMENT) -> DataFrame:
+def ordered_and_filled(
+    readings: DataFrame, rows_per_segment: int = ROWS_PER_SEGMENT, sizing: DataFrame | None = None
+) -> DataFrame:
     """Order, forward fill and backward fill in a single windowed pass.
 
     Equal to ``backward_fill(forward_fill(order_samples(readings)))``: after a
@@ -80,8 +82,9 @@ def ordered_and_filled(readings: DataFrame, rows_per_segment: int = ROWS_PER_SEG
     (NULL for row 0), taken in the same pass. Known times sort before missing
     ones, so a row with a known time follows a row whose time was known too,
     and a row whose time was filled repeats the time before it (gap 0).
+    ``sizing`` optionally sizes the ordered segments (see ``time_segments``).
     """
-    staged = time_segments(readings, KEYS, "timestamp", rows_per_segment)
+    staged = time_segments(readings, KEYS, "timestamp", rows_per_segment, sizing=sizing)
     out = segmented_scan(
         staged, KEYS, "_segment", ["timestamp", TIE], index="row_idx", fill=FILLED, prev={"_prev_ts": "timestamp"}
     )
@@ -122,13 +125,17 @@ def incomplete_users(filled: DataFrame) -> DataFrame:
     return out.where(F.size("missing") > 0)
 
 
-def clean_series(readings: DataFrame, rows_per_segment: int = ROWS_PER_SEGMENT) -> DataFrame:
+def clean_series(
+    readings: DataFrame, rows_per_segment: int = ROWS_PER_SEGMENT, sizing: DataFrame | None = None
+) -> DataFrame:
     """The cleaned series of :func:`clean_telemetry` plus each row's ``gap_us``.
 
     Window preparation stores this once, so the sampling interval reads the
-    gaps instead of ordering every series a second time.
+    gaps instead of ordering every series a second time. ``sizing`` (such as
+    the raw deliveries) sizes the ordered segments without a second pass over
+    the de-duplicated readings.
     """
-    filled = ordered_and_filled(readings, rows_per_segment)
+    filled = ordered_and_filled(readings, rows_per_segment, sizing)
     return drop_incomplete(filled).select(*CLEAN_COLUMNS, "gap_us")
 
 

@@ -78,7 +78,7 @@ class WindowPlan:
     @cached_property
     def series(self) -> DataFrame:
         """The cleaned series with each row's gap to the previous one (``gap_us``)."""
-        series = clean_series(self.readings, self.rows_per_segment)
+        series = clean_series(self.readings, self.rows_per_segment, sizing=self.raw)
         if self.materialize_to:
             path = f"{self.materialize_to}/cleaned"
             series.write.parquet(path)
