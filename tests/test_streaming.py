@@ -18,7 +18,8 @@ def deliver(spark, rows, schema, folder):
     spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(folder)
 
 
-def test_stream_q_update_equals_batch_with_late_and_repeated_steps(spark):
+@pytest.mark.parametrize("every", [1000, 4])
+def test_stream_q_update_equals_batch_with_late_and_repeated_steps(spark, every):
     rng = random.Random(11)
     base = tempfile.mkdtemp(prefix="nudgeflow-test-")
     t = dt.datetime(2026, 3, 2)
@@ -29,9 +30,9 @@ def test_stream_q_update_equals_batch_with_late_and_repeated_steps(spark):
     chunks = [steps[i:i + 35] for i in range(0, len(steps), 35)]
     for i, chunk in enumerate(chunks):
         deliver(spark, chunk, POLICY_TRANSITIONS, f"{base}/source")
-        if i in (1, len(chunks) - 1):  # run, stop, restart from the checkpoint
+        if i in (1, 2, len(chunks) - 1):  # run, stop, restart from the checkpoint
             policies.stream_q_update(spark, f"{base}/source", settings, f"{base}/log", f"{base}/tables",
-                                     f"{base}/progress", f"{base}/checkpoint")
+                                     f"{base}/progress", f"{base}/checkpoint", snapshot_every=every)
     got = sorted(policies.current_tables(spark, f"{base}/tables").collect())
     want = sorted(ql.q_update(spark.createDataFrame(steps, POLICY_TRANSITIONS), settings).collect())
     assert [(r.policy_id, r.state, r.action) for r in got] == [(r.policy_id, r.state, r.action) for r in want]
