@@ -5,6 +5,8 @@ recursive query that applies one logged step per level, the literal
 definition of sequential tabular Q-learning.
 """
 
+from .telemetry_sql import _PRELUDE as _TELEMETRY_PRELUDE
+
 # All-zero tables for every policy.
 Q_INIT_SQL = """
 SELECT p.policy_id, CAST(s AS INTEGER) AS state, CAST(a AS INTEGER) AS action, 0.0 AS q
@@ -132,3 +134,14 @@ SELECT user_id, CAST(count(*) AS BIGINT) AS rewards, sum(reward_amount) AS total
   min(timestamp) AS first_at, max(timestamp) AS last_at
 FROM (SELECT DISTINCT user_id, reward_amount, timestamp FROM nudge_rewards) GROUP BY user_id
 """
+
+# Share of flagged windows per age cohort; users without a profile form the NULL cohort.
+COHORT_LABEL_RATES_SQL = _TELEMETRY_PRELUDE + ",\n" + _PROFILES.strip()[len("WITH "):] + """,
+summary AS (
+  SELECT user_id, count(*) AS windows, sum(label) AS flagged FROM features GROUP BY user_id
+)
+SELECT p.profile, CAST(count(*) AS BIGINT) AS users, CAST(sum(s.windows) AS BIGINT) AS windows,
+       CAST(sum(s.flagged) AS BIGINT) AS flagged, sum(s.flagged) / sum(s.windows) AS flagged_share
+FROM summary s LEFT JOIN prof p USING (user_id)
+GROUP BY p.profile
+"""
