@@ -322,3 +322,38 @@ SELECT user_id, CAST(session_start AS BIGINT) AS session_start, min(timestamp) A
        avg(touches_per_minute) AS mean_touches_per_minute
 FROM tagged GROUP BY user_id, session_start
 """
+
+# Balanced class weights of the stratified split's training rows. Training counts
+# per label follow from the quotas alone: test takes ceil(0.2 n) windows and
+# validation ceil(0.25 (n - n_test)), each shared among labels by floors plus
+# largest remainders (ties to the lower label). Valid when every label present
+# has at least two windows (the stratified case).
+CLASS_WEIGHTS_SQL = _PRELUDE + """,
+lab AS (SELECT label, count(*) AS cnt FROM features GROUP BY label),
+tot AS (SELECT sum(cnt) AS n, ceil(0.2 * sum(cnt)) AS n_test FROM lab),
+tq AS (
+  SELECT label, cnt, n, n_test, floor(n_test * cnt / n) AS q,
+         n_test * cnt - floor(n_test * cnt / n) * n AS rem
+  FROM lab, tot
+),
+t AS (
+  SELECT label, cnt, n, n_test,
+    q + CASE WHEN row_number() OVER (ORDER BY rem DESC, label) - 1 < n_test - sum(q) OVER () THEN 1 ELSE 0 END AS test
+  FROM tq
+),
+vq AS (
+  SELECT label, cnt, test, cnt - test AS rest, n - n_test AS r, ceil(0.25 * (n - n_test)) AS n_val FROM t
+),
+vq1 AS (
+  SELECT *, floor(n_val * rest / r) AS q, n_val * rest - floor(n_val * rest / r) * r AS rem FROM vq
+),
+tr AS (
+  SELECT label, cnt - test
+    - (q + CASE WHEN row_number() OVER (ORDER BY rem DESC, label) - 1 < n_val - sum(q) OVER () THEN 1 ELSE 0 END)
+    AS windows
+  FROM vq1
+)
+SELECT CAST(label AS BIGINT) AS label, CAST(windows AS BIGINT) AS windows,
+       sum(windows) OVER () / (count(*) OVER () * windows) AS weight
+FROM tr WHERE windows > 0
+"""
