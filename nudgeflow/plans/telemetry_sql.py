@@ -357,3 +357,22 @@ SELECT CAST(label AS BIGINT) AS label, CAST(windows AS BIGINT) AS windows,
        sum(windows) OVER () / (count(*) OVER () * windows) AS weight
 FROM tr WHERE windows > 0
 """
+
+# Each window's standardised channels as a steps-by-channels float array.
+WINDOW_TENSOR_SQL = _PRELUDE + """
+SELECT user_id, window_id,
+  list([CAST(scroll_speed AS FLOAT), CAST(swipe_count AS FLOAT), CAST(touches_per_minute AS FLOAT),
+        CAST(session_duration AS FLOAT)] ORDER BY pos) AS tensor,
+  ['scroll_speed', 'swipe_count', 'touches_per_minute', 'session_duration'] AS channels
+FROM members GROUP BY user_id, window_id
+"""
+
+# Stored tensors unpacked: one row per window step, floats widened to doubles.
+TENSOR_ROWS_SQL = _PRELUDE + """
+SELECT user_id, window_id, CAST(pos AS INTEGER) AS pos,
+  CAST(CAST(scroll_speed AS FLOAT) AS DOUBLE) AS scroll_speed,
+  CAST(CAST(swipe_count AS FLOAT) AS DOUBLE) AS swipe_count,
+  CAST(CAST(touches_per_minute AS FLOAT) AS DOUBLE) AS touches_per_minute,
+  CAST(CAST(session_duration AS FLOAT) AS DOUBLE) AS session_duration
+FROM members
+"""

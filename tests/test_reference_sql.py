@@ -22,6 +22,7 @@ CASES = {
     "app_compulsive_share": (tj.app_compulsive_share_job, telemetry_sql.APP_COMPULSIVE_SHARE_SQL),
     "usage_sessions": (tj.usage_sessions_job, telemetry_sql.USAGE_SESSIONS_SQL),
     "class_weights": (tj.class_weights_job, telemetry_sql.CLASS_WEIGHTS_SQL),
+    "window_tensor": (tj.window_tensor_job, telemetry_sql.WINDOW_TENSOR_SQL),
     "clean_telemetry": (tj.clean_telemetry_job, telemetry_sql.CLEAN_TELEMETRY_SQL),
     "ingest_telemetry": (tj.ingest_telemetry_job, telemetry_sql.ACCEPTED_TELEMETRY_SQL),
     "threshold_sweep": (ev.threshold_sweep_job, evaluation_sql.THRESHOLD_SWEEP_SQL),
