@@ -376,3 +376,34 @@ SELECT user_id, window_id, CAST(pos AS INTEGER) AS pos,
   CAST(CAST(session_duration AS FLOAT) AS DOUBLE) AS session_duration
 FROM members
 """
+
+# Stored windows: start row, float tensor, channel list and label per window.
+PREPARE_WINDOWS_SQL = _PRELUDE + """,
+packed AS (
+  SELECT user_id, window_id, any_value(step_rows) AS step_rows,
+    list([CAST(scroll_speed AS FLOAT), CAST(swipe_count AS FLOAT), CAST(touches_per_minute AS FLOAT),
+          CAST(session_duration AS FLOAT)] ORDER BY pos) AS tensor
+  FROM members GROUP BY user_id, window_id
+)
+SELECT p.user_id, p.window_id, CAST(p.window_id * p.step_rows AS BIGINT) AS start_row, p.tensor,
+  ['scroll_speed', 'swipe_count', 'touches_per_minute', 'session_duration'] AS channels,
+  CAST(f.label AS BIGINT) AS label
+FROM packed p JOIN features f USING (user_id, window_id)
+"""
+
+# Stored windows loaded back with their shape.
+READ_WINDOWS_SQL = """
+SELECT user_id, window_id, tensor, channels, label,
+  CAST(len(tensor) AS INTEGER) AS n_steps, CAST(len(channels) AS INTEGER) AS n_channels
+FROM (""" + PREPARE_WINDOWS_SQL + """)
+"""
+
+# Model channels of the telemetry schema: numeric columns in column order, except
+# time, screen state, app, the series key and the tie-breaker.
+SELECT_CHANNELS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY ordinal_position) - 1 AS INTEGER) AS position, column_name AS channel
+FROM information_schema.columns
+WHERE table_name = 'telemetry'
+  AND data_type IN ('BOOLEAN', 'TINYINT', 'SMALLINT', 'INTEGER', 'BIGINT', 'HUGEINT', 'FLOAT', 'DOUBLE')
+  AND column_name NOT IN ('timestamp', 'screen_on_off', 'active_app', 'user_id', 'reading_id')
+"""

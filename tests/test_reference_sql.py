@@ -23,6 +23,8 @@ CASES = {
     "usage_sessions": (tj.usage_sessions_job, telemetry_sql.USAGE_SESSIONS_SQL),
     "class_weights": (tj.class_weights_job, telemetry_sql.CLASS_WEIGHTS_SQL),
     "window_tensor": (tj.window_tensor_job, telemetry_sql.WINDOW_TENSOR_SQL),
+    "read_windows": (tj.read_windows_job, telemetry_sql.READ_WINDOWS_SQL),
+    "select_channels": (tj.select_channels_job, telemetry_sql.SELECT_CHANNELS_SQL),
     "clean_telemetry": (tj.clean_telemetry_job, telemetry_sql.CLEAN_TELEMETRY_SQL),
     "ingest_telemetry": (tj.ingest_telemetry_job, telemetry_sql.ACCEPTED_TELEMETRY_SQL),
     "threshold_sweep": (ev.threshold_sweep_job, evaluation_sql.THRESHOLD_SWEEP_SQL),
