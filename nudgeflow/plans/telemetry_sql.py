@@ -407,3 +407,33 @@ WHERE table_name = 'telemetry'
   AND data_type IN ('BOOLEAN', 'TINYINT', 'SMALLINT', 'INTEGER', 'BIGINT', 'HUGEINT', 'FLOAT', 'DOUBLE')
   AND column_name NOT IN ('timestamp', 'screen_on_off', 'active_app', 'user_id', 'reading_id')
 """
+
+# The six features recomputed from stored tensors: member values narrowed to float.
+FEATURIZE_STORE_SQL = _PRELUDE + """,
+fm AS (
+  SELECT user_id, window_id, pos,
+    CAST(CAST(scroll_speed AS FLOAT) AS DOUBLE) AS s,
+    CAST(CAST(swipe_count AS FLOAT) AS DOUBLE) AS v,
+    CAST(CAST(touches_per_minute AS FLOAT) AS DOUBLE) AS t
+  FROM members
+),
+fm_stats AS (
+  SELECT *, quantile_cont(s, 0.75) OVER wk AS p75, avg(s) OVER wk AS ms, stddev_pop(s) OVER wk AS sds
+  FROM fm WINDOW wk AS (PARTITION BY user_id, window_id)
+),
+fw AS (
+  SELECT user_id, window_id,
+    avg(s) AS avg_scroll_speed,
+    count(*) FILTER (WHERE s > p75) / count(*) AS burst_scrolls,
+    (abs(avg(v)) + abs(avg(t))) / 2 AS swipe_intensity,
+    CASE WHEN avg(t) = 0 THEN 0.0 ELSE stddev_samp(t) / abs(avg(t)) END AS touch_variation,
+    CASE WHEN count(*) < 2 OR max(sds) = 0 THEN 0.0
+         ELSE count(*) FILTER (WHERE abs(s - ms) > 2 * sds) / count(*) END AS engagement_spike
+  FROM fm_stats GROUP BY user_id, window_id
+)
+SELECT user_id, window_id, avg_scroll_speed, burst_scrolls, swipe_intensity, touch_variation, engagement_spike,
+  CASE WHEN touch_variation IS NULL THEN NULL ELSE least(greatest(
+    0.25 * abs(avg_scroll_speed) + 0.20 * burst_scrolls + 0.20 * swipe_intensity
+    + 0.20 * touch_variation + 0.15 * engagement_spike, 0.0), 1.0) END AS compulsive_score
+FROM fw
+"""

@@ -25,6 +25,7 @@ CASES = {
     "window_tensor": (tj.window_tensor_job, telemetry_sql.WINDOW_TENSOR_SQL),
     "read_windows": (tj.read_windows_job, telemetry_sql.READ_WINDOWS_SQL),
     "select_channels": (tj.select_channels_job, telemetry_sql.SELECT_CHANNELS_SQL),
+    "featurize_store": (tj.featurize_store_job, telemetry_sql.FEATURIZE_STORE_SQL),
     "clean_telemetry": (tj.clean_telemetry_job, telemetry_sql.CLEAN_TELEMETRY_SQL),
     "ingest_telemetry": (tj.ingest_telemetry_job, telemetry_sql.ACCEPTED_TELEMETRY_SQL),
     "threshold_sweep": (ev.threshold_sweep_job, evaluation_sql.THRESHOLD_SWEEP_SQL),
