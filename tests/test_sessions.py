@@ -44,3 +44,11 @@ def test_sessions_match_brute_force_for_any_segment_size(spark):
             assert r.duration_seconds == (members[-1][0] - members[0][0]).total_seconds()
             assert abs(r.mean_scroll_speed - sum(m[1] for m in members) / len(members)) < 1e-12
             assert r.swipes == sum(m[2] for m in members)
+
+
+def test_readings_without_times_each_start_a_session(spark):
+    # Made-up series: user 4 never reports a sample time, so no gap is known.
+    rows = [(4, i, None, None, 0.5, 1.0, 10.0) for i in range(3)]
+    out = sorted(sessions.usage_sessions(spark.createDataFrame(rows, SCHEMA), rows_per_segment=2).collect())
+    assert [(r.session_start, r.readings) for r in out] == [(0, 1), (1, 1), (2, 1)]
+    assert all(r.start_ts is None and r.duration_seconds is None for r in out)
