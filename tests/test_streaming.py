@@ -94,3 +94,32 @@ def test_stream_window_scores_equal_batch_windows(spark):
     assert [(r.user_id, r.window_id, r.label) for r in got_rows] == [(r.user_id, r.window_id, r.label) for r in want]
     for a, b in zip(got_rows, want):
         assert [a[c] for c in windows.OUTPUT[2:]] == pytest.approx([b[c] for c in windows.OUTPUT[2:]], nan_ok=True)
+
+
+def test_stream_nudge_decisions_use_the_tables_current_at_arrival(spark):
+    base = tempfile.mkdtemp(prefix="nudgeflow-test-")
+    t = dt.datetime(2026, 3, 2)
+    settings = spark.createDataFrame([(1, 2, 3, 0.5, 0.9, 0.2), (2, 2, 2, 0.5, 0.9, 0.0)], SETTINGS)
+    requests_schema = "request_id long, policy_id long, state int, requested_at timestamp_ntz"
+    # Made-up requests: the first batch arrives before any step, the second after.
+    early = [(i, 1 + i % 2, i % 2, t) for i in range(40)]
+    late = [(100 + i, 1 + i % 2, i % 2, t) for i in range(40)]
+    deliver(spark, early, requests_schema, f"{base}/requests")
+    policies.stream_nudge_decisions(spark, f"{base}/requests", requests_schema, settings, f"{base}/tables",
+                                    f"{base}/decisions", f"{base}/d_checkpoint")
+    steps = [(1, 1, 0, 2, 5.0, 1, t), (2, 1, 1, 1, 3.0, 0, t)]
+    deliver(spark, steps, POLICY_TRANSITIONS, f"{base}/steps")
+    policies.stream_q_update(spark, f"{base}/steps", settings, f"{base}/log", f"{base}/tables",
+                             f"{base}/progress", f"{base}/q_checkpoint")
+    deliver(spark, late, requests_schema, f"{base}/requests")
+    policies.stream_nudge_decisions(spark, f"{base}/requests", requests_schema, settings, f"{base}/tables",
+                                    f"{base}/decisions", f"{base}/d_checkpoint")
+    got = {r.request_id: r for r in spark.read.parquet(f"{base}/decisions").collect()}
+    assert set(got) == {r[0] for r in early + late}  # every request answered once
+    zero = ql.greedy_action(ql.q_init(settings))
+    trained = ql.greedy_action(ql.q_update(spark.createDataFrame(steps, POLICY_TRANSITIONS), settings))
+    for reqs, greedy in ((early, zero), (late, trained)):
+        want = ql.epsilon_greedy(spark.createDataFrame(reqs, requests_schema), greedy, settings).collect()
+        for w in want:
+            assert (got[w.request_id].greedy, got[w.request_id].action) == (w.greedy, w.action)
+    assert got[100].greedy == 2 and got[101].greedy == 1  # learned actions after the steps
