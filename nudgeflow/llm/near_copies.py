@@ -6,8 +6,8 @@
 3. Link each bucket's documents to one of them, confirm the links on the full
    shingle sets, and join linked documents into components.
 4. Buckets that still hold several components compare all signatures across
-   components, in bounded blocks, and confirm what looks similar. No link is lost
-   because a bucket is large, and pairs inside a component are never listed.
+   components, in bounded blocks, and confirm what looks similar there and then.
+   No link is lost because a bucket is large, and only links leave the task.
 """
 
 from __future__ import annotations
@@ -82,21 +82,22 @@ def _bands(signatures: pd.Series) -> pd.Series:
     return pd.Series(list(band_keys(_matrix(signatures)))) if len(signatures) else pd.Series([], dtype=object)
 
 
+def similar_sets(a: np.ndarray, b: np.ndarray) -> bool:
+    """Whether two sorted sets share enough of their union."""
+    few, many = (a, b) if len(a) <= len(b) else (b, a)
+    if not len(few) or 100 * len(few) < SIMILAR_PERCENT * len(many):
+        return False
+    at = np.minimum(np.searchsorted(many, few), len(many) - 1)
+    common = int((many[at] == few).sum())
+    return 100 * common >= SIMILAR_PERCENT * (len(few) + len(many) - common)
+
+
 def _similar(a: pd.Series, b: pd.Series) -> pd.Series:
     """Whether two texts' shingle sets overlap enough; each distinct text is split once a batch."""
     codes, texts = pd.factorize(pd.concat([a, b], ignore_index=True))
     words, offsets, _ = word_hashes(list(texts), lower_ascii=True)
     sets = [shingles(words[x:y], SHINGLE_WORDS) for x, y in zip(offsets, offsets[1:])]
-    out = []
-    for x, y in zip(codes[: len(a)], codes[len(a) :]):
-        few, many = sorted((sets[x], sets[y]), key=len)
-        if not len(few) or 100 * len(few) < SIMILAR_PERCENT * len(many):
-            out.append(False)
-            continue
-        at = np.minimum(np.searchsorted(many, few), len(many) - 1)
-        common = int((many[at] == few).sum())
-        out.append(100 * common >= SIMILAR_PERCENT * (len(few) + len(many) - common))
-    return pd.Series(out, dtype=bool)
+    return pd.Series([similar_sets(sets[x], sets[y]) for x, y in zip(codes[: len(a)], codes[len(a) :])], dtype=bool)
 
 
 def confirmed(pairs: DataFrame, documents: DataFrame) -> DataFrame:
@@ -111,41 +112,75 @@ def confirmed(pairs: DataFrame, documents: DataFrame) -> DataFrame:
     return two.filter(F.pandas_udf(_similar, "boolean")("text_a", "text_b")).select("a", "b")
 
 
-def _across(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Likely pairs across components, from rows sorted by bucket and block pair."""
+def _links_across(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Links between components, from rows sorted by bucket and block pair."""
     rest = None
     for batch in batches:
         batch = batch if rest is None else pd.concat([rest, batch], ignore_index=True)
         group = batch[["key", "block_a", "block_b"]].to_numpy()
         starts = np.flatnonzero(np.r_[True, (group[1:] != group[:-1]).any(axis=1)])
         rest = batch.iloc[starts[-1] :]
-        yield from _likely_pairs(batch.iloc[: starts[-1]], starts)
-    if rest is not None and len(rest):
-        yield from _likely_pairs(rest, np.array([0, len(rest)]))
-
-
-def _likely_pairs(rows: pd.DataFrame, starts: np.ndarray) -> Iterator[pd.DataFrame]:
-    if not len(rows):
-        return
-    signatures = _matrix(rows["signature"])
-    bands = band_keys(signatures)
-    ids, parts = rows["doc_id"].to_numpy(), rows["component"].to_numpy()
-    keys, own = rows["key"].to_numpy(), rows["own_block"].to_numpy()
-    block_a, block_b = rows["block_a"].to_numpy(), rows["block_b"].to_numpy()
-    found = []
+        yield _block_links(batch.iloc[: starts[-1]], starts)
+    if rest is not None:
+        yield _block_links(rest, np.array([0, len(rest)]))
+
+
+def _block_links(rows: pd.DataFrame, starts: np.ndarray) -> pd.DataFrame:
+    links = []
+    if len(rows):
+        signatures = _matrix(rows["signature"])
+        bands = band_keys(signatures)
+        ids, parts, texts = (rows[name].to_numpy() for name in ("doc_id", "component", "text"))
+        keys, own, block_a, block_b = (rows[name].to_numpy() for name in ("key", "own_block", "block_a", "block_b"))
+    sets: dict[int, np.ndarray] = {}
+
+    def items(i: int) -> np.ndarray:
+        if ids[i] not in sets:
+            sets[ids[i]] = shingles(word_hashes([texts[i]], lower_ascii=True)[0], SHINGLE_WORDS)
+        return sets[ids[i]]
+
     for start, end in zip(starts, starts[1:]):
-        left = start + np.flatnonzero(own[start:end] == block_a[start])
+        part = parts[start:end].copy()  # components as joined by the links found in this block
+        sets.clear()
         right = start + np.flatnonzero(own[start:end] == block_b[start])
-        for i in left:
-            other = right[parts[right] != parts[i]]
+        for i in start + np.flatnonzero(own[start:end] == block_a[start]):
+            other = right[part[right - start] != part[i - start]]
             if block_a[start] == block_b[start]:
                 other = other[ids[other] > ids[i]]
-            other = other[(signatures[other] == signatures[i]).mean(axis=1) >= LIKELY_SHARE]
-            # A pair that shares several buckets is reported by the first band alone.
+            share = (signatures[other] == signatures[i]).mean(axis=1)
+            other = other[np.argsort(-share, kind="stable")][: (share >= LIKELY_SHARE).sum()]
+            # A pair that shares several buckets is compared in the first band's alone.
             first = (bands[other] == bands[i]).argmax(axis=1)
-            other = other[bands[i][first] == keys[start]]
-            found += [(min(ids[i], ids[j]), max(ids[i], ids[j])) for j in other]
-    yield pd.DataFrame(found, columns=["a", "b"], dtype="int64")
+            for j in other[bands[i][first] == keys[start]]:
+                if part[j - start] != part[i - start] and similar_sets(items(i), items(j)):
+                    links.append((min(ids[i], ids[j]), max(ids[i], ids[j])))
+                    part[part == part[j - start]] = part[i - start]
+    return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
+
+
+def _missing_links(members: DataFrame, parts: DataFrame, signatures: DataFrame, documents: DataFrame) -> DataFrame:
+    """Links ``(a, b)`` between different components that share a bucket."""
+    part = F.coalesce("component", "doc_id").alias("component")
+    placed = members.select("key", "n", "doc_id").join(parts.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+    placed = stored(placed.select("key", "n", "doc_id", part), "near-copies")
+    mixed = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    open_rows = stored(placed.join(mixed.filter("low < high").select("key"), "key"), "near-copies")
+    ids = broadcast_if_small(stored(open_rows.select("doc_id").distinct(), "near-copies"))
+    texts = documents.select("doc_id", "text").join(ids, "doc_id", "left_semi")
+    blocks = F.ceil(F.col("n") / BLOCK)
+    own = F.pmod(F.xxhash64("doc_id"), blocks).cast("long")
+    block_pairs = F.transform(
+        F.sequence(F.lit(0).cast("long"), blocks - 1),
+        lambda other: F.struct(F.least(other, own).alias("block_a"), F.greatest(other, own).alias("block_b")),
+    )
+    compared = (
+        open_rows.join(signatures.join(texts, "doc_id"), "doc_id")
+        .select("key", "doc_id", "component", "signature", "text", own.alias("own_block"), F.explode(block_pairs).alias("p"))
+        .select("key", "p.block_a", "p.block_b", "own_block", "doc_id", "component", "signature", "text")
+        .repartition("key", "block_a", "block_b")
+        .sortWithinPartitions("key", "block_a", "block_b")
+    )
+    return compared.mapInPandas(_links_across, "a long, b long").distinct()
 
 
 def near_copy_components(documents: DataFrame) -> DataFrame:
@@ -175,28 +210,10 @@ def near_copy_components(documents: DataFrame) -> DataFrame:
     pairs = members.select(F.least("doc_id", "hub").alias("a"), F.greatest("doc_id", "hub").alias("b"))
     links = stored(confirmed(pairs.filter("a < b").distinct(), documents), "near-copies")
     parts = stored(connected_components(links), "near-copies")
+    links = links.union(_missing_links(members, parts, single, documents))
+    whole = connected_components(links).withColumnRenamed("node", "doc_id")
 
     part = F.coalesce("component", "doc_id").alias("component")
-    placed = members.select("key", "n", "doc_id").join(parts.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-    placed = stored(placed.select("key", "n", "doc_id", part), "near-copies")
-    mixed = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    open_rows = placed.join(mixed.filter("low < high").select("key"), "key")
-    blocks = F.ceil(F.col("n") / BLOCK)
-    own = F.pmod(F.xxhash64("doc_id"), blocks).cast("long")
-    block_pairs = F.transform(
-        F.sequence(F.lit(0).cast("long"), blocks - 1),
-        lambda other: F.struct(F.least(other, own).alias("block_a"), F.greatest(other, own).alias("block_b")),
-    )
-    compared = (
-        open_rows.join(single, "doc_id")
-        .select("key", "doc_id", "component", "signature", own.alias("own_block"), F.explode(block_pairs).alias("p"))
-        .select("key", "p.block_a", "p.block_b", "own_block", "doc_id", "component", "signature")
-        .repartition("key", "block_a", "block_b")
-        .sortWithinPartitions("key", "block_a", "block_b")
-    )
-    more = confirmed(compared.mapInPandas(_across, "a long, b long").distinct(), documents)
-    whole = connected_components(links.union(more)).withColumnRenamed("node", "doc_id")
-
     named_sets = sets.join(whole, "doc_id", "left").select("set_a", "set_b", part)
     return (
         signed.select("doc_id", "n_shingles", "set_a", "set_b")
