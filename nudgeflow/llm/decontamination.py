@@ -33,12 +33,20 @@ def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.element_at(F.transform(F.array(value), use), 1)
 
 
+def _whole(each: Column, size: int) -> Column:
+    """``each`` without the last entries, whose run of ``size`` would pass the end."""
+    return F.slice(each, 1, F.greatest(F.size(each) - size + 1, F.lit(0)))
+
+
 def _grams(words: Column, size: int) -> Column:
-    return F.transform(words, lambda word, i: F.xxhash64(word, *[F.get(words, i + k) for k in range(1, size)]))
+    each = F.transform(words, lambda word, i: F.xxhash64(word, *[F.get(words, i + k) for k in range(1, size)]))
+    return _bound(each, lambda hashes: _whole(hashes, size))
 
 
 def _minima(hashes: Column) -> Column:
-    return F.transform(hashes, lambda h, i: F.least(h, *[F.get(hashes, i + k) for k in range(1, GRAMS_PER_WINDOW)]))
+    span = GRAMS_PER_WINDOW
+    each = F.transform(hashes, lambda h, i: F.least(h, *[F.get(hashes, i + k) for k in range(1, span)]))
+    return _bound(each, lambda minima: _whole(minima, span))
 
 
 def _loose_words(text: Column) -> Column:
