@@ -80,8 +80,7 @@ def grouped_quantile(
     else:
         targets = hist.where(has_lo | has_hi).select(*keys, "_q_b", "_q_before", "_q_lo", "_q_hi", "_q_frac", "_q_n")
         exact = (
-            src.join(targets.select(*keys, "_q_b"), keys + ["_q_b"], "left_semi")
-            .groupBy(*keys, "_q_b", "_q_v")
+            src.groupBy(*keys, "_q_b", "_q_v")  # equal values are counted before any join
             .agg(F.count(F.lit(1)).alias("_q_c"))
             .join(targets, keys + ["_q_b"])
         )

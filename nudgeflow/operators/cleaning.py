@@ -83,10 +83,15 @@ def ordered_and_filled(
     ones, so a row with a known time follows a row whose time was known too,
     and a row whose time was filled repeats the time before it (gap 0).
     ``sizing`` optionally sizes the ordered segments (see ``time_segments``).
+    Readings that were numbered before keep their ``row_idx`` order at equal
+    times, which may come from filling.
     """
+    ties = [TIE]
+    if "row_idx" in readings.columns:
+        readings, ties = readings.withColumnRenamed("row_idx", "_given_idx"), ["_given_idx", TIE]
     staged = time_segments(readings, KEYS, "timestamp", rows_per_segment, sizing=sizing)
     out = segmented_scan(
-        staged, KEYS, "_segment", ["timestamp", TIE], index="row_idx", fill=FILLED, prev={"_prev_ts": "timestamp"}
+        staged, KEYS, "_segment", ["timestamp", *ties], index="row_idx", fill=FILLED, prev={"_prev_ts": "timestamp"}
     )
     gap = (
         F.when(F.col("row_idx") == 0, F.lit(None))
@@ -94,7 +99,7 @@ def ordered_and_filled(
         .otherwise(F.timestamp_diff("MICROSECOND", F.col("_prev_ts"), F.col("timestamp")))
         .cast("long")
     )
-    return out.withColumn("gap_us", gap).drop("_segment", "_prev_ts")
+    return out.withColumn("gap_us", gap).drop("_segment", "_prev_ts", "_given_idx")
 
 
 def drop_incomplete(filled: DataFrame) -> DataFrame:

@@ -107,10 +107,11 @@ def gather_windows(members: DataFrame, value_columns: list[str]) -> DataFrame:
     ``array<struct<pos, value columns...>>``.
     """
     step = F.struct(F.col("pos"), *[F.col(c) for c in value_columns])
-    return members.groupBy("user_id", "window_id").agg(
+    # Grouping by the block too keeps the members where they are.
+    return members.groupBy("user_id", "window_block", "window_id").agg(
         F.first("step_rows").alias("step_rows"),
         F.array_sort(F.collect_list(step)).alias("steps"),
-    )
+    ).drop("window_block")
 
 
 def field_array(steps: str | Column, field: str) -> Column:

@@ -6,6 +6,10 @@ start every ``step`` rows. Spark's ``window()`` is time-based and
 ``rowsBetween`` needs literal bounds, so membership is computed arithmetically:
 row ``i`` belongs to windows ``ceil((i - size + 1) / step)`` through
 ``floor(i / step)`` (clipped to existing windows) and is exploded into them.
+
+Windows are built in blocks of consecutive ones. Rows are shuffled by user and
+block before they multiply, so a user with a large share of all rows is spread
+over as many tasks as their series has blocks.
 """
 
 from __future__ import annotations
@@ -19,6 +23,8 @@ from .cleaning import KEYS, ROWS_PER_SEGMENT
 
 WINDOW_SECONDS = 30
 STEP_SECONDS = 10
+#: Consecutive windows of a user that one task builds together.
+WINDOWS_PER_BLOCK = 256
 
 
 def sample_gaps(cleaned: DataFrame, rows_per_segment: int = ROWS_PER_SEGMENT) -> DataFrame:
@@ -112,8 +118,9 @@ def sliding_windows(rows: DataFrame, geometry: DataFrame) -> DataFrame:
 
     ``rows`` holds ``user_id, row_idx`` and any value columns, which are
     carried along. Adds ``window_id`` and ``pos`` (``row_idx - window_id *
-    step``) and the user's ``size_rows`` and ``step_rows``. Rows covered by no
-    window (a short series, the tail) drop out.
+    step``), the user's ``size_rows`` and ``step_rows``, and ``window_block``, by
+    which the result is partitioned together with ``user_id``. Rows covered by
+    no window (a short series, the tail) drop out.
     """
     g = geometry.where(F.col("n_windows") > 0).select("user_id", "size_rows", "step_rows", "n_windows")
     j = rows.join(g, KEYS, "inner")
@@ -122,6 +129,11 @@ def sliding_windows(rows: DataFrame, geometry: DataFrame) -> DataFrame:
     lo = F.greatest(F.lit(0).cast("long"), -F.floor((w - F.lit(1) - i) / s).cast("long"))
     hi = F.least(F.floor(i / s).cast("long"), F.col("n_windows") - F.lit(1))
     j = j.withColumns({"_lo": lo, "_hi": hi}).where(F.col("_lo") <= F.col("_hi"))
-    j = j.withColumn("window_id", F.explode(F.sequence("_lo", "_hi")))
+    per_block = F.lit(WINDOWS_PER_BLOCK).cast("long")
+    block = F.floor(F.col("_lo") / per_block), F.floor(F.col("_hi") / per_block)
+    j = j.withColumn("window_block", F.explode(F.sequence(*block))).repartition("user_id", "window_block")
+    start = F.col("window_block") * per_block
+    within = F.sequence(F.greatest(F.col("_lo"), start), F.least(F.col("_hi"), start + per_block - F.lit(1)))
+    j = j.withColumn("window_id", F.explode(within))
     j = j.withColumn("pos", (i - F.col("window_id") * s).cast("int"))
     return j.drop("_lo", "_hi", "n_windows")

@@ -69,15 +69,12 @@ def test_cleaning_is_idempotent(spark):
     )
 
 
-def test_recleaning_can_reorder_a_filled_null_time(spark):
-    """A NULL-time reading sorts last and copies the previous time; cleaning again
-    breaks the resulting tie by reading id, which can move it earlier."""
+def test_recleaning_keeps_a_filled_null_time_in_place(spark):
+    """A NULL-time reading sorts last and copies the previous time; the tie this makes keeps its order."""
     rows = [reading(0, 1, None), reading(5, 1, 10)]
-    once = cleaning.clean_telemetry(cleaning.distinct_readings(frame(spark, rows))).orderBy("row_idx")
-    assert [r.reading_id for r in once.collect()] == [5, 0]
-    again_in = once.drop("row_idx").withColumn("received_at", F.col("timestamp"))
-    again = cleaning.clean_telemetry(cleaning.distinct_readings(again_in.select(*[f.name for f in TELEMETRY.fields])))
-    assert [r.reading_id for r in again.orderBy("row_idx").collect()] == [0, 5]
+    once = cleaning.clean_telemetry(cleaning.distinct_readings(frame(spark, rows)))
+    assert [r.reading_id for r in once.orderBy("row_idx").collect()] == [5, 0]
+    assert cleaning.clean_telemetry(once).orderBy("row_idx").collect() == once.orderBy("row_idx").collect()
 
 
 def test_segmented_scan_equals_whole_series_windows(spark):

@@ -7,6 +7,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from nudgeflow.plans import model_jobs
+from nudgeflow.plans.telemetry_jobs import telemetry
 from nudgeflow.functions.quantiles import grouped_quantile
 from nudgeflow.operators import features, models, tensors
 from nudgeflow.plans.windowing import WindowPlan
@@ -88,3 +90,10 @@ def test_classifier_beats_a_constant_and_reloads_identically(spark, tmp_path):
     again = models.score(models.load_model(path), test).select("window_id", F.col("y_prob").alias("again"))
     diff = scored.join(again, "window_id").where(F.col("y_prob") != F.col("again")).count()
     assert diff == 0
+
+
+def test_new_telemetry_is_later_than_the_training_readings(spark, data_dir):
+    readings = telemetry(spark, f"{data_dir}/sf0.001")
+    earlier, later = model_jobs.earlier_and_later(readings)
+    assert earlier.agg({"timestamp": "max"}).first()[0] < later.agg({"timestamp": "min"}).first()[0]
+    assert earlier.count() + later.count() == readings.count()

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from nudgeflow.functions.quantiles import grouped_quantile
 from nudgeflow.functions.ranking import ranked_by_buckets
 from nudgeflow.operators import scaling, windows
+from nudgeflow.operators.features import gather_windows
 
 T0 = dt.datetime(2026, 3, 2, 8, 0, 0)
 
@@ -76,3 +77,28 @@ def test_ranked_by_buckets_equals_row_number(spark):
     for k in (0, 1):
         order = sorted((u, i) for kk, i, u in rows if kk == k)
         assert [got[i] for _, i in order] == list(range(len(order)))
+
+
+def test_a_user_with_most_rows_is_spread_by_window_block(spark, monkeypatch):
+    """Rows are shuffled by user and block before grouping, and blocks don't change the windows."""
+    cleaned = cleaned_rows(spark, {1: range(0, 900, 3), 2: range(0, 60, 3)})
+    geometry = windows.fixed_geometry(cleaned, 10, 3)
+
+    def gathered():
+        return gather_windows(windows.sliding_windows(cleaned, geometry), ["row_idx"])
+
+    def found():
+        return {(r.user_id, r.window_id): [s.row_idx for s in r.steps] for r in gathered().collect()}
+
+    whole = found()
+    assert whole == {(u, k): list(range(3 * k, 3 * k + 10)) for u, n in ((1, 97), (2, 4)) for k in range(n)}
+    monkeypatch.setattr(windows, "WINDOWS_PER_BLOCK", 5)
+    assert found() == whole
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = gathered()._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    above_join = plan[: plan.index("Join")]
+    assert above_join.count("Exchange") == 1 and "window_block" in above_join[above_join.index("Exchange") :]
