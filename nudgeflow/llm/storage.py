@@ -28,6 +28,11 @@ def broadcast_if_small(stored_frame: DataFrame, most: int = BROADCAST_ROWS) -> D
     return F.broadcast(stored_frame) if stored_frame.count() <= most else stored_frame
 
 
+def spread(stored_frame: DataFrame, rows_per_task: int) -> DataFrame:
+    """Deal out small rows that stand for much work, which Spark would pack into few tasks by their size."""
+    return stored_frame.repartition(max(1, -(-stored_frame.count() // rows_per_task)))
+
+
 def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, per_class: int) -> DataFrame:
     """``(doc_id, text, label)`` of up to ``per_class`` labelled documents of each class 0 and 1.
 

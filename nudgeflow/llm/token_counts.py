@@ -15,10 +15,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from nudgeflow.llm.files import open_ranges
-from nudgeflow.llm.storage import stored
+from nudgeflow.llm.storage import broadcast_if_small, spread, stored
 
 #: Tokens searched at once.
 BLOCK_TOKENS = 1 << 20
+BLOCKS_PER_TASK = 16
 
 
 def count_tokens(files: DataFrame, separator: int, width: int = 2, block_tokens: int = BLOCK_TOKENS) -> DataFrame:
@@ -47,7 +48,7 @@ def count_tokens(files: DataFrame, separator: int, width: int = 2, block_tokens:
     size = F.floor(F.col("n_bytes") / width)
     blocks = files.select("file", size.alias("size")).filter("size > 0")
     blocks = blocks.select("file", "size", F.explode(F.sequence(F.lit(0), F.floor((F.col("size") - 1) / block_tokens))))
-    found = blocks.repartition("file", "col").mapInPandas(
+    found = spread(stored(blocks, "token-counts"), BLOCKS_PER_TASK).mapInPandas(
         search, "file string, block long, n long, last long, ends array<long>"
     )
     found = stored(found, "token-counts")
@@ -58,7 +59,8 @@ def count_tokens(files: DataFrame, separator: int, width: int = 2, block_tokens:
         F.coalesce(F.sum("n").over(before), F.lit(0)).alias("number"),
         (F.coalesce(F.max("last").over(before), F.lit(-1)) + 1).alias("begin"),
     )
-    documents = found.select("file", "block", "ends").join(stitched, ["file", "block"])
+    stitched = broadcast_if_small(stored(stitched, "token-counts"))
+    documents = spread(found.select("file", "block", "ends"), BLOCKS_PER_TASK).join(stitched, ["file", "block"])
     starts = F.concat(F.array("begin"), F.transform("ends", lambda end: end + 1))
     documents = documents.select("file", "number", starts.alias("starts"), F.posexplode("ends").alias("i", "end"))
     start = F.get("starts", F.col("i"))

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nudgeflow.llm.files import create, open_ranges
-from nudgeflow.llm.storage import broadcast_if_small, stored, table
+from nudgeflow.llm.storage import broadcast_if_small, spread, stored, table
 from nudgeflow.llm.zip_reader import stored_members
 from nudgeflow.session import new_run_dir
 
@@ -28,6 +28,7 @@ DATA, INDEX = "archive/data.warc", "indexes/records.jsonl"
 ARCHIVE_BYTES = 256 << 20
 #: Records are read in runs of about this many bytes.
 RANGE_BYTES = 8 << 20
+RANGES_PER_TASK = 4
 #: Equal payloads of at least this many bytes are stored once.
 LEAST_SHARED_BYTES = 0
 
@@ -163,9 +164,10 @@ def read_archives(archives: DataFrame) -> DataFrame:
 
     A revisit has no ``payload`` of its own, but the size and digest of the full one.
     """
-    ranges = archives.select("archive").mapInPandas(_ranges, "archive string, start long, length long")
+    archives = spread(archives.select("archive"), 1)
+    ranges = stored(archives.mapInPandas(_ranges, "archive string, start long, length long"), "web-archives")
     kind = "page_id long, url string, payload_bytes long, payload_digest string, record_type string, refers_to long, payload binary"
-    return ranges.repartition("archive", "start").mapInPandas(_records, kind)
+    return spread(ranges, RANGES_PER_TASK).mapInPandas(_records, kind)
 
 
 def archived_pages(spark, folder: str) -> DataFrame:
