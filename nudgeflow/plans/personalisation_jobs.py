@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ..functions.columns import hash_uniform
 from ..operators import nudges
 from ..operators import qlearning as ql
+from ..operators.nudge_rewards import nudge_rewards
 from ..session import new_run_dir
 from ..sources import ingest, stores
 from ..sources.tables import read_table
@@ -125,6 +126,11 @@ def reward_summary_job(spark: SparkSession, root: str) -> DataFrame:
     return nudges.reward_summary(nudges.distinct_rewards(read_table(spark, root, "nudge_rewards")))
 
 
+def nudge_reward_join_job(spark: SparkSession, root: str) -> DataFrame:
+    """Which nudges earn rewards: rewards within a day of a nudge, per nudge type and user response."""
+    return nudge_rewards(interactions(spark, root), nudges.distinct_rewards(read_table(spark, root, "nudge_rewards")))
+
+
 def cohort_nudge_rates_job(spark: SparkSession, root: str) -> DataFrame:
     return nudges.cohort_nudge_rates(interactions(spark, root), age_profile_job(spark, root))
 

@@ -135,6 +135,25 @@ SELECT user_id, CAST(count(*) AS BIGINT) AS rewards, sum(reward_amount) AS total
 FROM (SELECT DISTINCT user_id, reward_amount, timestamp FROM nudge_rewards) GROUP BY user_id
 """
 
+# Rewards granted within a day of the user's latest nudge, per nudge type and response.
+NUDGE_REWARD_JOIN_SQL = _PROFILES + """,
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY user_id, timestamp ORDER BY nudge_type, action_taken NULLS LAST) AS place
+  FROM inter WHERE timestamp IS NOT NULL
+),
+earned AS (
+  SELECT n.nudge_type, n.action_taken, r.reward_amount
+  FROM (SELECT DISTINCT user_id, reward_amount, timestamp FROM nudge_rewards) r
+  ASOF JOIN (SELECT * FROM ranked WHERE place = 1) n ON r.user_id = n.user_id AND r.timestamp >= n.timestamp
+  WHERE r.timestamp <= n.timestamp + INTERVAL 24 HOUR
+),
+totals AS (SELECT nudge_type, action_taken, count(*) AS rewards, sum(reward_amount) AS total FROM earned GROUP BY ALL),
+shown AS (SELECT nudge_type, action_taken, count(*) AS nudges FROM inter GROUP BY ALL)
+SELECT s.nudge_type, s.action_taken, CAST(s.nudges AS BIGINT) AS nudges,
+  CAST(coalesce(t.rewards, 0) AS BIGINT) AS rewards, t.total AS reward_total
+FROM shown s LEFT JOIN totals t ON t.nudge_type = s.nudge_type AND t.action_taken IS NOT DISTINCT FROM s.action_taken
+"""
+
 # Share of flagged windows per age cohort; users without a profile form the NULL cohort.
 COHORT_LABEL_RATES_SQL = _TELEMETRY_PRELUDE + ",\n" + _PROFILES.strip()[len("WITH "):] + """,
 summary AS (

@@ -33,6 +33,7 @@ CASES = {
     "select_model": (ev.select_model_job, evaluation_sql.SELECT_MODEL_SQL),
     "q_update": (pj.q_update_job, personalisation_sql.Q_UPDATE_SQL),
     "select_nudges": (pj.select_nudges_job, personalisation_sql.SELECT_NUDGES_SQL),
+    "nudge_reward_join": (pj.nudge_reward_join_job, personalisation_sql.NUDGE_REWARD_JOIN_SQL),
     "merge_user_profiles": (pj.merge_user_profiles_job, personalisation_sql.MERGE_USER_PROFILES_SQL),
     "cohort_label_rates": (pj.cohort_label_rates_job, personalisation_sql.COHORT_LABEL_RATES_SQL),
 }
