@@ -23,7 +23,7 @@ from nudgeflow.llm.words import word_hashes
 #: Labelled documents of each class that are learned from, at most.
 SAMPLE_PER_CLASS = 10_000
 #: A word is known by its first letters, so that inflected forms share evidence.
-STEM_CHARS = 4
+STEM_CHARS = 8
 BITS = 18
 #: Documents that every stem has in both classes beyond those expected at their common rate.
 PRIOR = 1.0
@@ -91,37 +91,59 @@ def _extreme_fit(best: np.ndarray, low: float, high: float) -> tuple[float, floa
     return float(at_low) - a * scale, scale
 
 
-def _word_scores(texts, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _stem_buckets(texts) -> tuple[np.ndarray, np.ndarray]:
+    """The stem bucket of every word, and where each text's words begin."""
     stems, offsets, _ = word_hashes([t.lower() if t else None for t in texts], stem=STEM_CHARS)
-    return weights[(stems >> np.uint64(64 - BITS)).astype(np.int64)] - WORD_COST, offsets
+    return (stems >> np.uint64(64 - BITS)).astype(np.int64), offsets
 
 
-def _best(spark, sample: DataFrame, weights: np.ndarray) -> pd.DataFrame:
-    shared = spark.sparkContext.broadcast(weights)
+def _best(spark, sample: DataFrame, counts: np.ndarray) -> pd.DataFrame:
+    """The best segment of each labelled document, by the evidence of all others.
+
+    A document's own stems are taken out of the counts first: scored with them
+    it would look more like its class than new documents do.
+    """
+    shared = spark.sparkContext.broadcast((counts, class_rates(counts)))
+
+    def best(texts: pd.Series, labels: pd.Series) -> pd.Series:
+        counts, rates = shared.value
+        buckets, offsets = _stem_buckets(texts)
+        out = []
+        for label, a, b in zip(labels, offsets, offsets[1:]):
+            others = counts[:, buckets[a:b]]
+            others[label] -= 1
+            segments = maximal_segments(log_odds(others, rates) - WORD_COST)
+            out.append(max((s for *_, s in segments), default=0.0))
+        return pd.Series(out, dtype=float)
+
+    return sample.select("label", F.pandas_udf(best, "double")("text", "label").alias("best")).toPandas()
 
-    def best(texts: pd.Series) -> pd.Series:
-        scores, offsets = _word_scores(texts, shared.value)
-        return pd.Series(
-            [max((s for *_, s in maximal_segments(scores[a:b])), default=0.0) for a, b in zip(offsets, offsets[1:])]
-        )
 
-    return sample.select("label", F.pandas_udf(best, "double")(F.col("text")).alias("best")).toPandas()
+def class_rates(counts: np.ndarray) -> np.ndarray:
+    """The share of all stem counts that each class holds."""
+    return counts.sum(axis=1) / max(1.0, counts.sum())
+
+
+def log_odds(counts: np.ndarray, rates: np.ndarray) -> np.ndarray:
+    """Log-odds between toxic and clean documents, for the counts ``(clean, toxic)`` of each stem.
+
+    The documents of a class that have a stem are set against those expected at
+    the common rate; ``PRIOR`` more on both sides keeps rare stems near zero.
+    """
+    clean, toxic = np.log((counts + PRIOR) / (counts.sum(axis=0) * rates[:, None] + PRIOR))
+    return toxic - clean
 
 
-def stem_log_odds(sample: DataFrame) -> np.ndarray:
-    """Log-odds of every stem bucket between documents labelled 1 and 0.
+def stem_counts(sample: DataFrame) -> np.ndarray:
+    """How many documents labelled 0 and 1 have each stem bucket, each document counted once.
 
-    A stem counts once per document. The documents of a class that have it are
-    set against those expected at the common rate; ``PRIOR`` more on both sides
-    keeps rare stems near zero. The driver receives at most ``2 * 2**BITS``
-    counts.
+    The driver receives at most ``2 * 2**BITS`` counts.
     """
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         totals = np.zeros((2, 1 << BITS), np.int64)
         for batch in batches:
-            stems, offsets, _ = word_hashes([t.lower() if t else None for t in batch["text"]], stem=STEM_CHARS)
-            buckets = (stems >> np.uint64(64 - BITS)).astype(np.int64)
+            buckets, offsets = _stem_buckets(batch["text"])
             for label, a, b in zip(batch["label"], offsets, offsets[1:]):
                 totals[label, np.unique(buckets[a:b])] += 1
         for label in (0, 1):
@@ -132,9 +154,7 @@ def stem_log_odds(sample: DataFrame) -> np.ndarray:
     rows = counted.groupBy("label", "bucket").agg(F.sum("n").alias("n")).toPandas()
     counts = np.zeros((2, 1 << BITS))
     counts[rows["label"], rows["bucket"]] = rows["n"]
-    rate = counts.sum(axis=1, keepdims=True) / max(1.0, counts.sum())
-    odds = np.log((counts + PRIOR) / (counts.sum(axis=0) * rate + PRIOR))
-    return (odds[1] - odds[0]).astype(np.float32)
+    return counts
 
 
 def fit_toxicity(documents: DataFrame, labels: DataFrame, per_class: int = SAMPLE_PER_CLASS) -> ToxicityModel:
@@ -147,8 +167,9 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, per_class: int = SAMPL
     counted = labels.filter(F.col("toxic").isin(0, 1)).agg(F.avg("toxic").alias("share")).first()["share"]
     share = float(counted or 0.0)
     sample = labelled_sample(documents, labels, "toxic", per_class)
-    weights = stem_log_odds(sample)
-    best = _best(spark, sample, weights)
+    counts = stem_counts(sample)
+    weights = log_odds(counts, class_rates(counts)).astype(np.float32)
+    best = _best(spark, sample, counts)
     clean, toxic = (best.loc[best["label"] == label, "best"].to_numpy() for label in (0, 1))
     if not len(clean) or not len(toxic):
         return ToxicityModel(weights, (0.0, 1.0), (0.0, 1.0), float(len(toxic) > 0))
@@ -168,7 +189,8 @@ def judge_toxicity(spark, text: Column, model: ToxicityModel, toxic_from: float
 
     def judge(texts: pd.Series) -> pd.DataFrame:
         model = shared.value
-        scores, offsets = _word_scores(texts, model.weights)
+        buckets, offsets = _stem_buckets(texts)
+        scores = model.weights[buckets] - WORD_COST
         found = [maximal_segments(scores[a:b]) for a, b in zip(offsets, offsets[1:])]
         sizes = [max(1, len(f)) for f in found]
         chances = model.probability(np.array([s for f in found for *_, s in f or [(0, 0, 0.0)]]))
