@@ -83,9 +83,16 @@ def test_stream_window_scores_equal_batch_windows(spark):
     arrivals = sorted(rows, key=lambda r: r[-1])
     for k in range(3):  # three deliveries in arrival order, one stream run (and restart) each
         part = arrivals[k * len(arrivals) // 3:(k + 1) * len(arrivals) // 3]
-        deliver(spark, part, TELEMETRY, f"{base}/source")
+        for file in range(3):  # each file covers the whole delivery's time
+            deliver(spark, part[file::3], TELEMETRY, f"{base}/source")
         windows.stream_window_scores(spark, f"{base}/source", scaler, geometry, lateness, f"{base}/state",
                                      f"{base}/emitted", f"{base}/checkpoint")
+    # A made-up reading from long before user 1's final rows is set apart, not numbered.
+    late = (rid, 1, t0 - dt.timedelta(days=1), 1.0, 1.0, 1.0, 10.0, 1, "app", arrivals[-1][-1])
+    deliver(spark, [late], TELEMETRY, f"{base}/source")
+    windows.stream_window_scores(spark, f"{base}/source", scaler, geometry, lateness, f"{base}/state",
+                                 f"{base}/emitted", f"{base}/checkpoint")
+    assert [tuple(r) for r in windows.late_readings(spark, f"{base}/state").collect()] == [late]
     windows.flush_window_scores(spark, f"{base}/state", f"{base}/emitted", scaler, geometry)
     got = windows.emitted_windows(spark, f"{base}/emitted").select(*windows.OUTPUT)
     assert got.count() == got.select("user_id", "window_id").distinct().count()  # each window once
