@@ -99,10 +99,18 @@ def write_telemetry_csv(df: DataFrame, path: str, mode: str = "errorifexists") -
 
 
 def read_telemetry_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read telemetry text files written by :func:`write_telemetry_csv`."""
-    return (
-        spark.read.schema(TELEMETRY)
+    """Read headed telemetry text files, such as :func:`write_telemetry_csv` writes.
+
+    Columns are known by name and may come in any order. Missing ones are NULL;
+    others are kept as text behind the known ones. All files of a folder must
+    have the same header.
+    """
+    names = spark.read.option("header", True).csv(path).columns
+    types = {f.name: f.dataType for f in TELEMETRY.fields}
+    rows = (
+        spark.read.schema(StructType([StructField(name, types.get(name, StringType())) for name in names]))
         .option("header", True)
+        .option("enforceSchema", False)
         .option("escape", '"')
         # An unquoted empty field reads as this marker and so as NULL, while a
         # quoted "" stays an empty string.
@@ -114,6 +122,8 @@ def read_telemetry_csv(spark: SparkSession, path: str) -> DataFrame:
         .option("mode", "FAILFAST")
         .csv(path)
     )
+    known = [F.col(n) if n in names else F.lit(None).cast(t).alias(n) for n, t in types.items()]
+    return rows.select(*known, *[F.col(f"`{n}`") for n in names if n not in types])
 
 
 # -- logs ------------------------------------------------------------------

@@ -61,3 +61,14 @@ def test_telemetry_text_round_trip(spark, tmp_path):
     stores.write_telemetry_csv(df, path, mode="overwrite")
     back = stores.read_telemetry_csv(spark, path)
     assert sorted(back.collect()) == sorted(df.collect())
+
+
+def test_telemetry_text_is_read_by_column_name(spark, tmp_path):
+    # Made-up readings in another column order, without ids and with one more column.
+    text = "swipe_count,timestamp,battery,scroll_speed\n3,2026-03-02T08:00:00.000000,81,0.5\n,2026-03-02T08:00:02.000000,,1.5\n"
+    (tmp_path / "readings.csv").write_text(text)
+    read = stores.read_telemetry_csv(spark, str(tmp_path))
+    assert read.columns == [*TELEMETRY.names, "battery"]
+    first, second = read.orderBy("timestamp").collect()
+    assert (first.timestamp, first.swipe_count, first.scroll_speed) == (dt.datetime(2026, 3, 2, 8), 3.0, 0.5)
+    assert (first.battery, first.user_id, second.swipe_count) == ("81", None, None)
