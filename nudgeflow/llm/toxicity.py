@@ -4,7 +4,8 @@ Every word gets a log-odds weight: how much more often its stem occurs in toxic
 than in clean documents, with Dirichlet priors that hold rare stems near zero.
 A linear-time scan finds the maximal-scoring segments of each text. Extreme-value
 (Gumbel) distributions of the best segment in clean and in toxic documents turn
-segment scores into probabilities.
+segment scores into probabilities. Long clean texts hold better chance segments
+than short ones, so the clean distribution moves with the text's length.
 """
 
 from __future__ import annotations
@@ -59,23 +60,40 @@ def maximal_segments(scores: np.ndarray) -> list[tuple[int, int, float]]:
 
 @dataclass
 class ToxicityModel:
-    """Word weights, the extreme-value fits ``(location, scale)`` and the share of toxic documents."""
+    """Word weights, the extreme-value fits ``(location, scale)`` and the share of toxic documents.
+
+    ``clean`` holds for texts of one word; its location rises by ``growth`` with
+    the natural logarithm of the word count.
+    """
 
     weights: np.ndarray
     clean: tuple[float, float]
     toxic: tuple[float, float]
     share: float
+    growth: float = 0.0
 
-    def probability(self, score: np.ndarray) -> np.ndarray:
-        """Chance that a document whose best segment has this score is toxic; never falls as scores rise."""
+    def probability(self, score: np.ndarray, words: np.ndarray) -> np.ndarray:
+        """Chance that a document of so many words whose best segment has this score is toxic.
+
+        It never falls as scores rise.
+        """
         if not 0 < self.share < 1:
             return np.full(np.shape(score), self.share)
-        grid = np.linspace(0, self.toxic[0] + 20 * self.toxic[1] + self.clean[0] + 20 * self.clean[1], 2_000)
-        odds = np.log(self.share / (1 - self.share)) + _log_density(grid, *self.toxic) - _log_density(grid, *self.clean)
-        middle = int(np.searchsorted(grid, self.clean[0]))
+        # No segment scores below 0. Rounded, texts of nearly one length share a curve.
+        locations = np.maximum(0, self.clean[0] + self.growth * np.log(np.maximum(words, 1))).round(2)
+        odds = np.empty(np.shape(score))
+        for location in np.unique(locations):
+            same = locations == location
+            odds[same] = self._log_odds(score[same], location)
+        return 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
+
+    def _log_odds(self, score: np.ndarray, location: float) -> np.ndarray:
+        scale = self.clean[1]
+        grid = np.linspace(0, self.toxic[0] + 20 * self.toxic[1] + location + 20 * scale, 2_000)
+        odds = np.log(self.share / (1 - self.share)) + _log_density(grid, *self.toxic) - _log_density(grid, location, scale)
+        middle = int(np.searchsorted(grid, location))
         odds[:middle] = odds[middle]
-        odds = np.maximum.accumulate(odds)
-        return 1 / (1 + np.exp(-np.clip(np.interp(score, grid, odds), -30, 30)))
+        return np.interp(score, grid, np.maximum.accumulate(odds))
 
 
 def _log_density(x: np.ndarray, location: float, scale: float) -> np.ndarray:
@@ -91,6 +109,18 @@ def _extreme_fit(best: np.ndarray, low: float, high: float) -> tuple[float, floa
     return float(at_low) - a * scale, scale
 
 
+def _growth(best: np.ndarray, words: np.ndarray) -> float:
+    """How far the typical best segment rises with the logarithm of the word count.
+
+    The medians of the shortest and the longest third set it; mislabelled extremes don't move it.
+    """
+    size = np.log(np.maximum(words, 1))
+    low, high = np.quantile(size, [1 / 3, 2 / 3])
+    short, long = size <= low, size >= high
+    run = np.median(size[long]) - np.median(size[short])
+    return max(0.0, float((np.median(best[long]) - np.median(best[short])) / run)) if run > 0 else 0.0
+
+
 def _stem_buckets(texts) -> tuple[np.ndarray, np.ndarray]:
     """The stem bucket of every word, and where each text's words begin."""
     stems, offsets, _ = word_hashes([t.lower() if t else None for t in texts], stem=STEM_CHARS)
@@ -98,14 +128,14 @@ def _stem_buckets(texts) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _best(spark, sample: DataFrame, counts: np.ndarray) -> pd.DataFrame:
-    """The best segment of each labelled document, by the evidence of all others.
+    """The best segment and the word count of each labelled document, by the evidence of all others.
 
     A document's own stems are taken out of the counts first: scored with them
     it would look more like its class than new documents do.
     """
     shared = spark.sparkContext.broadcast((counts, class_rates(counts)))
 
-    def best(texts: pd.Series, labels: pd.Series) -> pd.Series:
+    def best(texts: pd.Series, labels: pd.Series) -> pd.DataFrame:
         counts, rates = shared.value
         buckets, offsets = _stem_buckets(texts)
         out = []
@@ -114,9 +144,10 @@ def _best(spark, sample: DataFrame, counts: np.ndarray) -> pd.DataFrame:
             others[label] -= 1
             segments = maximal_segments(log_odds(others, rates) - WORD_COST)
             out.append(max((s for *_, s in segments), default=0.0))
-        return pd.Series(out, dtype=float)
+        return pd.DataFrame({"best": np.array(out, float), "words": np.diff(offsets)})
 
-    return sample.select("label", F.pandas_udf(best, "double")("text", "label").alias("best")).toPandas()
+    found = F.pandas_udf(best, "best double, words long")("text", "label").alias("found")
+    return sample.select("label", found).select("label", "found.*").toPandas()
 
 
 def class_rates(counts: np.ndarray) -> np.ndarray:
@@ -171,9 +202,12 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, per_class: int = SAMPL
     weights = log_odds(counts, class_rates(counts)).astype(np.float32)
     best = _best(spark, sample, counts)
     clean, toxic = (best.loc[best["label"] == label, "best"].to_numpy() for label in (0, 1))
+    words = best.loc[best["label"] == 0, "words"].to_numpy()
     if not len(clean) or not len(toxic):
         return ToxicityModel(weights, (0.0, 1.0), (0.0, 1.0), float(len(toxic) > 0))
-    return ToxicityModel(weights, _extreme_fit(clean, 0.5, 0.95), _extreme_fit(toxic, 0.05, 0.5), share)
+    growth = _growth(clean, words)
+    at_one_word = _extreme_fit(clean - growth * np.log(np.maximum(words, 1)), 0.5, 0.95)
+    return ToxicityModel(weights, at_one_word, _extreme_fit(toxic, 0.05, 0.5), share, growth)
 
 
 def judge_toxicity(spark, text: Column, model: ToxicityModel, toxic_from: float = TOXIC_FROM) -> Column:
@@ -193,7 +227,8 @@ def judge_toxicity(spark, text: Column, model: ToxicityModel, toxic_from: float
         scores = model.weights[buckets] - WORD_COST
         found = [maximal_segments(scores[a:b]) for a, b in zip(offsets, offsets[1:])]
         sizes = [max(1, len(f)) for f in found]
-        chances = model.probability(np.array([s for f in found for *_, s in f or [(0, 0, 0.0)]]))
+        segment_scores = np.array([s for f in found for *_, s in f or [(0, 0, 0.0)]])
+        chances = model.probability(segment_scores, np.repeat(np.diff(offsets), sizes))
         out = []
         for segments, own in zip(found, np.split(chances, np.cumsum(sizes)[:-1])):
             toxic = own >= toxic_from

@@ -5,6 +5,7 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from nudgeflow.llm import decontamination, languages, mixing, near_copies, quality, toxicity
 from nudgeflow.llm.words import shingles, word_hashes
@@ -56,6 +57,25 @@ def test_toxic_documents_score_high_and_others_low(spark, folder):
     assert all(0 <= row["score"] <= 1 for row in found.values())
 
 
+def test_long_clean_documents_are_not_toxic_by_chance(spark):
+    """Made-up words: toxic texts hold a run of ``mild`` words, which clean ones hold here and there."""
+    draw = np.random.default_rng(1)
+    mild = [f"mild{i}" for i in range(150)]
+
+    def text(n, run=0):
+        words = [draw.choice(mild) if draw.random() < 0.01 else f"word{draw.integers(300)}" for _ in range(n)]
+        at = int(draw.integers(n))
+        return " ".join(words[:at] + list(draw.choice(mild, run)) + words[at:])
+
+    sizes = np.exp(draw.uniform(np.log(20), np.log(2_000), 600)).astype(int)
+    rows = [(i, text(n, 8 * (i % 6 == 0)), int(i % 6 == 0)) for i, n in enumerate(sizes.tolist())]
+    labelled = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.fit_toxicity(labelled, labelled)
+    long = spark.createDataFrame([(text(5_000),) for _ in range(40)], "text string")
+    judged = long.select(toxicity.judge_toxicity(spark, F.col("text"), model)["predicted"].alias("toxic")).collect()
+    assert np.mean([row["toxic"] for row in judged]) < 0.05
+
+
 def test_maximal_segments_match_their_definition():
     draw = np.random.default_rng(4)
     for _ in range(50):
