@@ -12,6 +12,7 @@ from __future__ import annotations
 import html
 import re
 from collections import defaultdict, deque
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -26,19 +27,29 @@ from nudgeflow.llm.storage import table
 ADJACENT_COST = 0.25
 SIBLING_COST = 0.25
 
-#: Elements whose content is never text of the page.
-HIDDEN = "script|style|noscript|template|svg|math|iframe|object|textarea|select|title|canvas|audio|video"
+#: Elements whose content is never text of the page. Those of ``RAW`` hold no
+#: markup and run to the end of the page when they are not closed.
+RAW = "script|style|title|textarea"
+HIDDEN = "template|svg|iframe|select|canvas|audio|video|annotation|annotation-xml"
+#: Parts of formulas, set apart by blanks.
+FORMULA = set(
+    "mi mn mo ms mtext mrow mfrac msqrt mroot mstyle merror mpadded mphantom mspace msub msup msubsup munder mover "
+    "munderover mmultiscripts mprescripts mtable mtr mtd menclose".split()
+)
 #: Elements that don't end a block.
 INLINE = set(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp "
-    "small span strike strong sub sup time tt u var wbr input".split()
+    "small span strike strong sub sup time tt u var wbr input math semantics noscript object".split()
 )
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 #: A start tag of these ends an open element of the same name.
 SELF_CLOSING = {"p", "li", "dt", "dd", "tr", "td", "th", "option"}
 
+#: The rest of a self-closed tag; a slash that ends an unquoted value belongs to the value.
+CLOSED = r"(?:\s*+[^\s\"'>/=]++(?:\s*+=\s*+(?:\"[^\"]*+\"|'[^']*+'|[^\s\"'>]++))?+)*+\s*+/>"
 TOKENS = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({HIDDEN})\b[^>]*>.*?(?:</\1\s*>|\Z)|<(/?)([a-zA-Z][\w:-]*)((?:[^'\">]|\"[^\"]*\"|'[^']*')*)>"
+    rf"<!--.*?(?:-->|\Z)|<(?:{RAW}|{HIDDEN})(?=[\s/]){CLOSED}|<({RAW})(?=[\s/>])[^>]*>.*?(?:</\1(?=[\s/>])[^>]*>|\Z)"
+    rf"|<(/?)({HIDDEN})(?=[\s/>])[^>]*>|<(/?)([a-zA-Z][\w:-]*)((?:[^'\">]|\"[^\"]*\"|'[^']*')*)>"
     r"|<[!?/][^>]*>|([^<]+|<)",
     re.S | re.I,
 )
@@ -82,6 +93,28 @@ def _kinds(tag: str, attributes: str, around: frozenset) -> frozenset:
     return frozenset(kinds)
 
 
+def _visible(page: str) -> Iterator[tuple[str, str, str, str]]:
+    """The page's tags and texts outside hidden elements: ``(ending, tag, attributes, text)``.
+
+    A hidden element that is never closed hides nothing.
+    """
+    tokens = [found.groups() for found in TOKENS.finditer(page)]
+    opened: dict[str, list[int]] = defaultdict(list)
+    ends: dict[int, int] = {}
+    for i, (_, ending, hidden, *_) in enumerate(tokens):
+        if hidden and not ending:
+            opened[hidden.lower()].append(i)
+        elif hidden and opened[hidden.lower()]:
+            ends[opened[hidden.lower()].pop()] = i
+    shown_from = 0
+    for i, (_, _, hidden, *token) in enumerate(tokens):
+        if i >= shown_from:
+            if hidden:
+                shown_from = ends.get(i, i) + 1
+            else:
+                yield tuple(token)
+
+
 def page_blocks(page: str) -> list[Block]:
     """The page's text blocks in order; markup may be broken or cut off."""
     stack = [("", 0, frozenset())]
@@ -114,8 +147,7 @@ def page_blocks(page: str) -> list[Block]:
         parts.clear()
         linked[0] = 0
 
-    for found in TOKENS.finditer(page):
-        _, ending, tag, attributes, text = found.groups()
+    for ending, tag, attributes, text in _visible(page):
         if text:
             parts.append(text)
             if in_link:
@@ -124,8 +156,8 @@ def page_blocks(page: str) -> list[Block]:
             tag = tag.lower()
             if tag == "a":
                 in_link = not ending
-            if tag in INLINE:
-                if tag == "br":
+            if tag in INLINE or tag in FORMULA:
+                if tag == "br" or (tag in FORMULA and not ending):
                     parts.append(" ")
                 continue
             close()

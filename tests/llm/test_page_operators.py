@@ -25,6 +25,32 @@ def test_main_text_of_pages(spark, folder):
     assert (found[3]["text"], found[3]["n_chars"], found[4]["text"]) == ("", 0, "")
 
 
+@pytest.mark.parametrize(
+    "markup, shown",
+    [
+        ("<svg width='1' />", ""),
+        ("<svg><svg><text>x</text></svg><text>y</text></svg>", ""),
+        ("<math/>", ""),
+        ("<video src=a.mp4>", ""),
+        ("<video src=a.mp4><video src=b.mp4>Not supported</video>", ""),
+        ("<video-player src='a'></video-player>", ""),
+        ("<script src=/a/>var a = '<p>';</script>", ""),
+        ("<iframe srcdoc='<br/>x'>y</iframe>", ""),
+        ("<math><mi>x</mi><mo>=</mo><mn>1</mn></math>", "x = 1"),
+        ("<noscript>a chart</noscript>", "a chart"),
+        ("<object data='a.pdf'>a <b>plan</b></object>", "a plan"),
+    ],
+)
+def test_hidden_elements_hide_only_their_own_content(markup, shown):
+    page = f"<article><p>The old mill {markup} stood idle.</p><p>Nobody kept the records.</p></article>"
+    texts = [block.text for block in page_text.page_blocks(page)]
+    assert " ".join(" ".join(texts).split()) == " ".join(f"The old mill {shown} stood idle. Nobody kept the records.".split())
+
+
+def test_an_unclosed_script_runs_to_the_end():
+    assert [block.text for block in page_text.page_blocks("<p>The mill.</p><script>var a = 1; <p>b</p>")] == ["The mill."]
+
+
 def test_labelled_pages_are_extracted_as_marked():
     weights = page_text.train_block_weights()
     for page in page_text.EXAMPLES:
