@@ -134,6 +134,24 @@ def test_raking_meets_all_margins(spark):
     assert sum(r["tokens"] * r["probability"] for r in raked) == pytest.approx(40, rel=1e-6)
 
 
+def test_a_large_sample_keeps_to_the_targets_it_can_reach(spark):
+    tokens = {("a", "x"): 500, ("a", "y"): 200, ("b", "x"): 60, ("b", "y"): 140, ("c", "x"): 20, ("c", "y"): 80}
+    frame = spark.createDataFrame([(*k, "t", n) for k, n in tokens.items()], "source string, lang string, topic string, tokens long")
+    wanted = {"source": {"a": 60, "b": 20, "c": 20}, "lang": {"x": 1, "y": 1}}
+    cells = mixing.calibrate(mixing.rake(frame, wanted, sample_share=0.75), 0.75).collect()
+    drawn = {(r["source"], r["lang"]): r["tokens"] * r["probability"] for r in cells}
+    # All of c makes 100 of the 750 tokens; a and b share the rest 3 to 1.
+    for i, value, share in ((0, "a", 487.5), (0, "b", 162.5), (0, "c", 100), (1, "x", 375), (1, "y", 375)):
+        assert sum(n for key, n in drawn.items() if key[i] == value) == pytest.approx(share, rel=1e-3)
+    assert {r["source"]: r["source_target"] for r in cells} == pytest.approx({"a": 0.6, "b": 0.2, "c": 0.2})
+
+
+def test_cells_with_equal_ratios_are_sampled_alike(spark):
+    cells = [(f"s{i}", "x", "t", 10 * i, i / 10) for i in range(1, 5)]
+    frame = spark.createDataFrame(cells, "source string, lang string, topic string, tokens long, weight double")
+    assert [r["probability"] for r in mixing.calibrate(frame, 0.5).collect()] == pytest.approx([0.5] * 4)
+
+
 def test_languages_of_textless_rows_are_undetermined(spark, folder):
     found = rows_by_id(languages.document_languages(spark, folder))
     assert {found[i]["lang_pred"] for i in (1_003, 1_004, 1_005)} == {"und"}
