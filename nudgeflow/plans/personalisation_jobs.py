@@ -35,10 +35,14 @@ def replayed_tables(spark: SparkSession, root: str) -> DataFrame:
 
 
 def q_update_job(spark: SparkSession, root: str) -> DataFrame:
-    """Every policy's table after replaying its whole log; stored and read back."""
-    path = f"{new_run_dir(spark, 'q_update')}/q_tables"
-    stores.save_q_tables(replayed_tables(spark, root), path)
-    return stores.load_q_tables(spark, path)
+    """Every policy's table after replaying its whole log; stored and read back.
+
+    Logged steps outside their policy's range are stored beside the tables, in ``quarantine``.
+    """
+    run = new_run_dir(spark, "q_update")
+    stores.write_parquet(ql.out_of_range_steps(_transitions(spark, root), _settings(spark, root)), f"{run}/quarantine")
+    stores.save_q_tables(replayed_tables(spark, root), f"{run}/q_tables")
+    return stores.load_q_tables(spark, f"{run}/q_tables")
 
 
 def greedy_action_job(spark: SparkSession, root: str) -> DataFrame:
@@ -64,7 +68,7 @@ def q_update_resume_job(spark: SparkSession, root: str) -> DataFrame:
     """Replay up to each policy's median step, store, reload, then replay the rest."""
     settings = _settings(spark, root)
     steps = _transitions(spark, root)
-    cut = ql.replay_cut(steps)
+    cut = ql.replay_cut(ql.applied_steps(steps, settings))
     marked = steps.join(cut, "policy_id", "left")
     early = marked.where(F.col("seq") <= F.col("cut_seq")).drop("cut_seq")
     late = marked.where(F.col("cut_seq").isNull() | (F.col("seq") > F.col("cut_seq"))).drop("cut_seq")
@@ -75,6 +79,23 @@ def q_update_resume_job(spark: SparkSession, root: str) -> DataFrame:
     return stores.load_q_tables(spark, f"{run}/resumed")
 
 
+def _stored_steps(spark: SparkSession, root: str, job: str) -> DataFrame:
+    """The steps that replays apply, stored once for the several reads that follow."""
+    path = f"{new_run_dir(spark, job)}/steps"
+    ql.applied_steps(_transitions(spark, root), _settings(spark, root)).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def policy_evaluation_job(spark: SparkSession, root: str) -> DataFrame:
+    """Would a policy learned from earlier steps have picked better-rewarded actions later on?"""
+    return ql.policy_evaluation(_stored_steps(spark, root, "policy_evaluation"), _settings(spark, root))
+
+
+def policy_convergence_job(spark: SparkSession, root: str) -> DataFrame:
+    """Which policies have settled, and which still change with every step?"""
+    return ql.policy_convergence(_stored_steps(spark, root, "policy_convergence"), _settings(spark, root))
+
+
 # -- profiles, logs and cohorts ------------------------------------------
 
 

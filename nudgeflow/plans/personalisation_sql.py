@@ -13,14 +13,18 @@ SELECT p.policy_id, CAST(s AS INTEGER) AS state, CAST(a AS INTEGER) AS action, 0
 FROM policy_settings p, range(p.n_states) r1(s), range(p.n_actions) r2(a)
 """
 
-_REPLAY = """
-WITH RECURSIVE steps AS (
+# Steps that a replay applies: those in range, one copy each, numbered from 1.
+_STEPS = """
+steps AS (
   SELECT t.*, row_number() OVER (PARTITION BY t.policy_id ORDER BY t.seq) AS k
   FROM (SELECT DISTINCT ON (policy_id, seq) policy_id, seq, state, action, reward, next_state
-        FROM policy_transitions
+        FROM policy_transitions JOIN policy_settings USING (policy_id)
+        WHERE state BETWEEN 0 AND n_states - 1 AND next_state BETWEEN 0 AND n_states - 1
+          AND action BETWEEN 0 AND n_actions - 1
         ORDER BY policy_id, seq, logged_at, state, action, reward, next_state) t
-  JOIN policy_settings USING (policy_id)
-),
+)"""
+
+_TABLES = """
 replay AS (
   SELECT policy_id, 0 AS k, n_actions, alpha, gamma,
          list_transform(range(n_states * n_actions), lambda x: 0.0::DOUBLE) AS q
@@ -43,6 +47,8 @@ cells AS (
 )
 """
 
+_REPLAY = "WITH RECURSIVE " + _STEPS + "," + _TABLES
+
 # Every policy's table after replaying its log in seq order.
 Q_UPDATE_SQL = _REPLAY + "SELECT policy_id, state, action, q FROM cells"
 
@@ -55,6 +61,22 @@ SELECT policy_id, state, action, q FROM (
 ) WHERE rn = 1
 """
 
+# Learning from the steps up to each policy's median one, judged by the later ones.
+POLICY_EVALUATION_SQL = (
+    "WITH RECURSIVE all_" + _STEPS.strip() + """,
+cuts AS (SELECT policy_id, (count(*) + 1) // 2 AS cut FROM all_steps GROUP BY policy_id),
+steps AS (SELECT s.* FROM all_steps s JOIN cuts USING (policy_id) WHERE k <= cut),""" + _TABLES + """,
+greedy AS (
+  SELECT DISTINCT ON (policy_id, state) policy_id, state, action AS greedy FROM cells
+  ORDER BY policy_id, state, q DESC, action
+)
+SELECT policy_id, count(*) AS steps, avg(reward) AS mean_reward,
+  count(*) FILTER (action = greedy) AS matched, avg(reward) FILTER (action = greedy) AS matched_reward
+FROM all_steps JOIN cuts USING (policy_id) JOIN greedy USING (policy_id, state)
+WHERE k > cut GROUP BY policy_id
+"""
+)
+
 # Latest version per user with the count of distinct versions.
 MERGE_USER_PROFILES_SQL = """
 SELECT user_id,
