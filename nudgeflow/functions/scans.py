@@ -20,8 +20,20 @@ from pyspark.sql import functions as F
 
 from .columns import epoch_micros
 
-# Segment of the rows whose time is NULL: they sort after every known time.
-NULL_TIME_SEGMENT = (1 << 63) - 1
+# Segments of rows whose time is NULL are numbered from here on: they sort after every known time.
+NULL_TIME_SEGMENT = 1 << 61
+_NULL_MIDDLE = 1 << 62
+
+MINUTE = 60_000_000
+#: Numbers of the tie-breaking column that are counted together.
+TIE_BLOCK = 1 << 16
+
+
+def _width(block: int, fullest: str, rows_per_segment: int) -> Column:
+    """Span of a segment: as many whole blocks as surely fit, or a part of one, from the fullest block's rows."""
+    share = F.lit(float(rows_per_segment)) / F.col(fullest)
+    width = F.when(share >= 1, F.floor(share) * F.lit(block)).otherwise(F.floor(share * F.lit(block)))
+    return F.greatest(F.lit(1), width).cast("long")
 
 
 def time_segments(
@@ -31,46 +43,60 @@ def time_segments(
     rows_per_segment: int,
     out: str = "_segment",
     sizing: DataFrame | None = None,
+    tie: str | None = None,
 ) -> DataFrame:
     """Add a segment number that grows with ``ts`` inside each series.
 
-    A series of more than ``rows_per_segment`` rows has its time range cut into
-    ``ceil(rows / rows_per_segment)`` equal spans, so a segment holds about
-    ``rows_per_segment`` rows when sampling is even; shorter series are one
-    segment (0). Rows with a NULL time sort last and share the final segment.
+    A series of up to ``rows_per_segment`` rows is one segment. Of a longer one
+    the rows are counted per minute, and segments span as many minutes as hold
+    ``rows_per_segment`` rows even where the series is densest. A stray reading
+    from another decade therefore gets a segment of its own and changes no other.
+    Rows with a NULL time sort last. With ``tie``, a whole-number column that
+    orders them, they are cut into segments in the same way.
 
-    ``sizing`` (default ``df``) is the table the series lengths and time
-    ranges are taken from. Any segmentation gives the same scan results, so an
-    upstream table (say, before de-duplication) may size the segments and save
-    evaluating ``df`` twice.
+    ``sizing`` (default ``df``) is the table that is counted. Any segmentation
+    gives the same scan results, so an upstream table (say, before
+    de-duplication) may size the segments and save evaluating ``df`` again.
 
-    Only the long series need their time range, and there are at most
-    ``total rows / rows_per_segment`` of them, so that table is broadcast: the
-    rows are never shuffled by series key here, which would send a hot series
-    to one task.
+    Both broadcasts hold one row per long series, at most ``total rows /
+    rows_per_segment``: the rows are never shuffled by series key here, which
+    would send a hot series to one task.
     """
     us = epoch_micros(ts)
-    stats = (df if sizing is None else sizing).groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("_seg_n"),
-        F.min(us).alias("_seg_lo"),
-        F.max(us).alias("_seg_hi"),
-    ).where(F.col("_seg_n") > F.lit(rows_per_segment))
-    n_seg = F.floor((F.col("_seg_n") + F.lit(rows_per_segment - 1)) / F.lit(rows_per_segment)).cast("long")
-    width = F.greatest(
-        F.lit(1).cast("long"),
-        F.floor((F.col("_seg_hi") - F.col("_seg_lo") + F.lit(1) + n_seg - F.lit(1)) / n_seg).cast("long"),
+    counted = df if sizing is None else sizing
+    at_tie = F.lit(0).cast("long") if tie is None else F.col(tie).cast("long")
+    long_series = counted.groupBy(*keys).agg(F.count(F.lit(1)).alias("_seg_n")).where(F.col("_seg_n") > rows_per_segment)
+    timed = us.isNotNull()
+    block = F.when(timed, F.floor(us / F.lit(MINUTE))).otherwise(
+        F.floor(at_tie / F.lit(TIE_BLOCK)) if sizing is None or tie in sizing.columns else F.lit(0)
+    )
+    fullest = (
+        counted.join(F.broadcast(long_series.select(*keys)), list(keys))
+        .groupBy(*keys, timed.alias("_seg_timed"), block.alias("_seg_block"))
+        .agg(F.count(F.lit(1)).alias("_seg_n"))
+        .groupBy(*keys)
+        .agg(
+            F.coalesce(F.max(F.when(F.col("_seg_timed"), F.col("_seg_n"))), F.lit(1)).alias("_seg_most"),
+            F.coalesce(F.max(F.when(~F.col("_seg_timed"), F.col("_seg_n"))), F.lit(1)).alias("_seg_most_null"),
+        )
+    )
+    widths = fullest.select(
+        *keys,
+        _width(MINUTE, "_seg_most", rows_per_segment).alias("_seg_w"),
+        _width(TIE_BLOCK, "_seg_most_null", rows_per_segment).alias("_seg_w_null"),
     )
-    long_series = stats.select(*keys, "_seg_lo", width.alias("_seg_w"))
+    reach = F.lit(NULL_TIME_SEGMENT)
+    place = F.greatest(-reach, F.least(reach, F.floor(at_tie / F.col("_seg_w_null")).cast("long")))
     # Never NULL, and declared so (the coalesce), which keeps the optimizer from
     # adding NULL checks on one side of the stitching join but not the other.
     seg = F.coalesce(
-        F.when(us.isNull(), F.lit(NULL_TIME_SEGMENT))
+        F.when(us.isNull(), F.lit(_NULL_MIDDLE) + F.coalesce(place, F.lit(0)))
         .when(F.col("_seg_w").isNull(), F.lit(0).cast("long"))
-        .otherwise(F.floor((us - F.col("_seg_lo")) / F.col("_seg_w")).cast("long")),
-        F.lit(NULL_TIME_SEGMENT),
+        .otherwise(F.floor(us / F.col("_seg_w")).cast("long")),
+        F.lit(_NULL_MIDDLE),
     )
-    joined = df.join(F.broadcast(long_series), list(keys), "left")
-    return joined.withColumn(out, seg).drop("_seg_lo", "_seg_w")
+    joined = df.join(F.broadcast(widths), list(keys), "left")
+    return joined.withColumn(out, seg).drop("_seg_w", "_seg_w_null")
 
 
 def index_segments(index: str, rows_per_segment: int) -> Column:
@@ -89,6 +115,8 @@ def segmented_scan(
     bfill: Iterable[str] = (),
     fill: Iterable[str] = (),
     prev: dict[str, str] | None = None,
+    total: dict[str, str] | None = None,
+    size: str | None = None,
 ) -> DataFrame:
     """Ordered per-series computations, run segment by segment.
 
@@ -101,10 +129,12 @@ def segmented_scan(
     * ``bfill``: columns replaced by their next non-NULL value from here on.
     * ``fill``: forward fill, then backward fill for what remains (leading NULLs).
     * ``prev``: ``{new_column: column}``, the column's value on the previous row.
+    * ``total``: ``{new_column: column}``, the column's sum up to and including the row.
+    * ``size``: name of a new column with the number of rows of the series.
     """
     keys = list(keys)
     ffill, bfill, fill = list(ffill), list(bfill), list(fill)
-    prev = dict(prev or {})
+    prev, total = dict(prev or {}), dict(total or {})
     fwd_cols = ffill + fill
     # A full backward fill needs a descending pass. After a forward fill only a
     # series' leading NULLs remain, and their next known value is the series'
@@ -132,6 +162,8 @@ def segmented_scan(
         local[f"_scan_b_{c}"] = F.last(c, ignorenulls=True).over(w_down)
     for new, c in prev.items():
         local[f"_scan_p_{new}"] = F.lag(c).over(w_ord)
+    for new, c in total.items():
+        local[f"_scan_t_{new}"] = F.sum(c).over(w_up)
     rows = df.withColumns(local)
 
     # One row per segment, aggregated from the windowed rows: they are already
@@ -144,6 +176,8 @@ def segmented_scan(
         aggs.append(F.min_by(c, F.when(F.col(c).isNotNull(), li)).alias(f"_seg_first_{c}"))
     for new, c in prev.items():
         aggs.append(F.max_by(c, li).alias(f"_seg_tail_{new}"))
+    for new, c in total.items():
+        aggs.append(F.sum(c).alias(f"_seg_sum_{new}"))
     seg = rows.groupBy(*part).agg(*aggs)
 
     ws = Window.partitionBy(*keys).orderBy(F.col(segment).asc())
@@ -161,6 +195,10 @@ def segmented_scan(
         carries.append(F.first(f"_seg_first_{c}", ignorenulls=True).over(whole).alias(f"_carry_s_{c}"))
     for new in prev:
         carries.append(F.lag(f"_seg_tail_{new}").over(ws).alias(f"_carry_p_{new}"))
+    for new in total:
+        carries.append(F.coalesce(F.sum(f"_seg_sum_{new}").over(before), F.lit(0)).alias(f"_carry_t_{new}"))
+    if size:
+        carries.append(F.sum("_scan_n").over(whole).alias(size))
     seg = seg.select(*carries)
 
     # Every row has its segment's row. A left join (rather than inner) adds no
@@ -177,6 +215,8 @@ def segmented_scan(
         result[c] = F.coalesce(F.col(f"_scan_f_{c}"), F.col(f"_carry_f_{c}"), F.col(f"_carry_s_{c}"))
     for new in prev:
         result[new] = F.when(F.col("_scan_li") == 0, F.col(f"_carry_p_{new}")).otherwise(F.col(f"_scan_p_{new}"))
+    for new in total:
+        result[new] = F.coalesce(F.col(f"_scan_t_{new}"), F.lit(0)) + F.col(f"_carry_t_{new}")
     out = out.withColumns(result)
     helper = [c for c in out.columns if c.startswith(("_scan_", "_carry_"))]
     return out.drop(*helper)

@@ -8,6 +8,8 @@ series of any length is spread over many tasks (see ``functions.scans``).
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -49,12 +51,15 @@ def distinct_readings(raw: DataFrame) -> DataFrame:
     return nan_to_null_all(dedup.drop("_rn"))
 
 
-def order_samples(readings: DataFrame, rows_per_segment: int = ROWS_PER_SEGMENT) -> DataFrame:
+def order_samples(
+    readings: DataFrame, rows_per_segment: int = ROWS_PER_SEGMENT, sizing: DataFrame | None = None
+) -> DataFrame:
     """Number each user's readings 0, 1, 2... by time (NULL times last, ties by reading id).
 
-    Returns the input columns plus ``row_idx``.
+    Returns the input columns plus ``row_idx``. ``sizing`` optionally sizes the
+    ordered segments (see ``time_segments``).
     """
-    staged = time_segments(readings, KEYS, "timestamp", rows_per_segment)
+    staged = time_segments(readings, KEYS, "timestamp", rows_per_segment, sizing=sizing, tie=TIE)
     ordered = segmented_scan(staged, KEYS, "_segment", ["timestamp", TIE], index="row_idx")
     return ordered.drop("_segment")
 
@@ -72,7 +77,10 @@ def backward_fill(ordered: DataFrame, columns=FILLED, rows_per_segment: int = RO
 
 
 def ordered_and_filled(
-    readings: DataFrame, rows_per_segment: int = ROWS_PER_SEGMENT, sizing: DataFrame | None = None
+    readings: DataFrame,
+    rows_per_segment: int = ROWS_PER_SEGMENT,
+    sizing: DataFrame | None = None,
+    columns: Sequence[str] = FILLED,
 ) -> DataFrame:
     """Order, forward fill and backward fill in a single windowed pass.
 
@@ -82,20 +90,20 @@ def ordered_and_filled(
     (NULL for row 0), taken in the same pass. Known times sort before missing
     ones, so a row with a known time follows a row whose time was known too,
     and a row whose time was filled repeats the time before it (gap 0).
-    ``sizing`` optionally sizes the ordered segments (see ``time_segments``).
-    Readings that were numbered before keep their ``row_idx`` order at equal
+    ``sizing`` optionally sizes the ordered segments (see ``time_segments``);
+    ``columns`` are the ones to fill, the sample time among them. Readings that were numbered before keep their ``row_idx`` order at equal
     times, which may come from filling.
     """
     ties = [TIE]
     if "row_idx" in readings.columns:
         readings, ties = readings.withColumnRenamed("row_idx", "_given_idx"), ["_given_idx", TIE]
-    staged = time_segments(readings, KEYS, "timestamp", rows_per_segment, sizing=sizing)
+    staged = time_segments(readings, KEYS, "timestamp", rows_per_segment, sizing=sizing, tie=ties[0])
     out = segmented_scan(
-        staged, KEYS, "_segment", ["timestamp", *ties], index="row_idx", fill=FILLED, prev={"_prev_ts": "timestamp"}
+        staged, KEYS, "_segment", ["timestamp", *ties], index="row_idx", fill=columns, prev={"_prev_ts": "timestamp"}
     )
     gap = (
         F.when(F.col("row_idx") == 0, F.lit(None))
-        .when(F.col("_segment") == F.lit(NULL_TIME_SEGMENT), F.when(F.col("timestamp").isNotNull(), F.lit(0)))
+        .when(F.col("_segment") >= F.lit(NULL_TIME_SEGMENT), F.when(F.col("timestamp").isNotNull(), F.lit(0)))
         .otherwise(F.timestamp_diff("MICROSECOND", F.col("_prev_ts"), F.col("timestamp")))
         .cast("long")
     )
@@ -131,17 +139,20 @@ def incomplete_users(filled: DataFrame) -> DataFrame:
 
 
 def clean_series(
-    readings: DataFrame, rows_per_segment: int = ROWS_PER_SEGMENT, sizing: DataFrame | None = None
+    readings: DataFrame,
+    rows_per_segment: int = ROWS_PER_SEGMENT,
+    sizing: DataFrame | None = None,
+    columns: Sequence[str] = FILLED,
 ) -> DataFrame:
     """The cleaned series of :func:`clean_telemetry` plus each row's ``gap_us``.
 
     Window preparation stores this once, so the sampling interval reads the
     gaps instead of ordering every series a second time. ``sizing`` (such as
     the raw deliveries) sizes the ordered segments without a second pass over
-    the de-duplicated readings.
+    the de-duplicated readings. ``columns`` are filled and kept.
     """
-    filled = ordered_and_filled(readings, rows_per_segment, sizing)
-    return drop_incomplete(filled).select(*CLEAN_COLUMNS, "gap_us")
+    filled = ordered_and_filled(readings, rows_per_segment, sizing, columns)
+    return drop_incomplete(filled).select(*KEYS, "row_idx", TIE, *columns, "gap_us")
 
 
 def clean_telemetry(readings: DataFrame, rows_per_segment: int = ROWS_PER_SEGMENT) -> DataFrame:

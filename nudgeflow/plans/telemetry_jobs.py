@@ -51,29 +51,31 @@ def write_telemetry_job(spark: SparkSession, root: str) -> DataFrame:
     return stores.read_telemetry_csv(spark, f"{run}/export")
 
 
+def _ordered(spark: SparkSession, root: str) -> DataFrame:
+    raw = telemetry(spark, root)
+    return cleaning.order_samples(cleaning.distinct_readings(raw), sizing=raw)
+
+
 def order_samples_job(spark: SparkSession, root: str) -> DataFrame:
     """Position of every distinct reading in its user's time order."""
-    readings = cleaning.distinct_readings(telemetry(spark, root))
-    return cleaning.order_samples(readings).select("user_id", "reading_id", "timestamp", "row_idx")
+    return _ordered(spark, root).select("user_id", "reading_id", "timestamp", "row_idx")
 
 
 def forward_fill_job(spark: SparkSession, root: str) -> DataFrame:
     """Every column carried forward along each user's time order."""
-    readings = cleaning.distinct_readings(telemetry(spark, root))
-    return cleaning.forward_fill(cleaning.order_samples(readings)).select(*CLEAN_COLUMNS)
+    return cleaning.forward_fill(_ordered(spark, root)).select(*CLEAN_COLUMNS)
 
 
 def backward_fill_job(spark: SparkSession, root: str) -> DataFrame:
     """Leading NULLs left by the forward fill taken from the next known value."""
-    readings = cleaning.distinct_readings(telemetry(spark, root))
-    filled = cleaning.backward_fill(cleaning.forward_fill(cleaning.order_samples(readings)))
+    filled = cleaning.backward_fill(cleaning.forward_fill(_ordered(spark, root)))
     return filled.select(*CLEAN_COLUMNS)
 
 
 def drop_incomplete_job(spark: SparkSession, root: str) -> DataFrame:
     """Users dropped because a critical channel is empty for their whole series."""
-    readings = cleaning.distinct_readings(telemetry(spark, root))
-    return cleaning.incomplete_users(cleaning.ordered_and_filled(readings))
+    raw = telemetry(spark, root)
+    return cleaning.incomplete_users(cleaning.ordered_and_filled(cleaning.distinct_readings(raw), sizing=raw))
 
 
 def clean_telemetry_job(spark: SparkSession, root: str) -> DataFrame:
@@ -270,8 +272,7 @@ def as_sequence_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _ordered_values(spark: SparkSession, root: str) -> DataFrame:
-    readings = cleaning.distinct_readings(telemetry(spark, root))
-    return cleaning.order_samples(readings).select(
+    return _ordered(spark, root).select(
         "user_id", "row_idx", "scroll_speed", "swipe_count", "touches_per_minute", "active_app"
     )
 

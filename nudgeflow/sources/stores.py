@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, FloatType, StringType, StructField, StructType
 
 from ..operators.scaling import CHANNELS
+from .telemetry_files import read_telemetry_files
 from .tables import FEATURE_NAMES, INTERACTIONS, Q_TABLE, REWARDS, TELEMETRY, WINDOWS
 
 # Timestamps in text files keep their microseconds.
@@ -101,29 +102,12 @@ def write_telemetry_csv(df: DataFrame, path: str, mode: str = "errorifexists") -
 def read_telemetry_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read headed telemetry text files, such as :func:`write_telemetry_csv` writes.
 
-    Columns are known by name and may come in any order. Missing ones are NULL;
-    others are kept as text behind the known ones. All files of a folder must
-    have the same header.
+    Columns are known by name and may come in any order, also from file to file.
+    Missing ones are NULL; others are kept as text behind the known ones. Only
+    unquoted empty fields are NULL, so an export comes back as it was; for files
+    from elsewhere see :func:`telemetry_files.read_telemetry_files`.
     """
-    names = spark.read.option("header", True).csv(path).columns
-    types = {f.name: f.dataType for f in TELEMETRY.fields}
-    rows = (
-        spark.read.schema(StructType([StructField(name, types.get(name, StringType())) for name in names]))
-        .option("header", True)
-        .option("enforceSchema", False)
-        .option("escape", '"')
-        # An unquoted empty field reads as this marker and so as NULL, while a
-        # quoted "" stays an empty string.
-        .option("nullValue", "\u0000")
-        .option("multiLine", True)
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .option("timestampNTZFormat", TIMESTAMP_FORMAT)
-        .option("mode", "FAILFAST")
-        .csv(path)
-    )
-    known = [F.col(n) if n in names else F.lit(None).cast(t).alias(n) for n, t in types.items()]
-    return rows.select(*known, *[F.col(f"`{n}`") for n in names if n not in types])
+    return read_telemetry_files(spark, path, null_texts=(), extra_types={})
 
 
 # -- logs ------------------------------------------------------------------

@@ -123,3 +123,31 @@ def test_series_and_gaps_do_not_depend_on_segment_size(spark):
     got = {(r.user_id, r.row_idx): r.gap_us for r in whole.collect()}
     want = {(r.user_id, r.row_idx): r.gap_us for r in scanned.collect()}
     assert got == want
+
+
+def test_segments_hold_few_rows_despite_stray_and_missing_times(spark):
+    """One reading dated 1970 and many without a time must not crowd the others together."""
+    seconds = [i * 3 for i in range(9_000)] + [-1_772_000_000] + [None] * 5_000
+    rows = [reading(1_000 * i, 1, sec) for i, sec in enumerate(seconds)] + [reading(5, 2, 0), reading(6, 2, None)]
+    staged = time_segments(frame(spark, rows), ["user_id"], "timestamp", rows_per_segment=1_000, tie="reading_id")
+    sizes = staged.groupBy("user_id", "_segment").agg(
+        F.count("*").alias("n"), F.min("timestamp").alias("lo"), F.max("timestamp").alias("hi"),
+        F.min("reading_id").alias("lo_id"), F.max("reading_id").alias("hi_id"),
+    ).orderBy("user_id", "_segment").collect()
+    assert [r.n for r in sizes if r.user_id == 2] == [1, 1]
+    hot = [r for r in sizes if r.user_id == 1]
+    assert max(r.n for r in hot) <= 1_000 and 14 <= len(hot) <= 40
+    for before, after in zip(hot, hot[1:]):  # segments follow the order of the series
+        assert after.lo is None and (before.hi is not None or before.hi_id < after.lo_id) or before.hi < after.lo
+
+
+def test_running_totals_and_sizes_equal_whole_series_windows(spark):
+    rng = random.Random(21)
+    rows = [reading(i, 1 if i < 200 else 2, rng.randint(0, 400), scroll=rng.choice([None, float(rng.randint(0, 9))])) for i in range(240)]
+    staged = time_segments(frame(spark, rows), ["user_id"], "timestamp", rows_per_segment=9)
+    got = segmented_scan(staged, ["user_id"], "_segment", ["timestamp", "reading_id"], total={"so_far": "scroll_speed"}, size="n")
+    w = Window.partitionBy("user_id").orderBy("timestamp", "reading_id")
+    want = frame(spark, rows).select(
+        "reading_id", F.coalesce(F.sum("scroll_speed").over(w), F.lit(0.0)), F.count("*").over(Window.partitionBy("user_id"))
+    )
+    assert sorted(map(tuple, got.select("reading_id", "so_far", "n").collect())) == sorted(map(tuple, want.collect()))
