@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ..functions.columns import hash_uniform
 from ..operators import nudges
 from ..operators import qlearning as ql
+from ..operators.nudge_effect import nudge_effect
 from ..operators.nudge_rewards import nudge_rewards
 from ..session import new_run_dir
 from ..sources import ingest, stores
@@ -152,6 +153,14 @@ def nudge_reward_join_job(spark: SparkSession, root: str) -> DataFrame:
     return nudge_rewards(interactions(spark, root), nudges.distinct_rewards(read_table(spark, root, "nudge_rewards")))
 
 
+def nudge_effect_job(spark: SparkSession, root: str) -> DataFrame:
+    """Do nudges work? Flagged windows in the day before and after nudges, per nudge type and user response."""
+    plan = window_plan(spark, root, "nudge_effect")
+    path = f"{plan.materialize_to}/spans"
+    plan.spans().write.parquet(path)
+    return nudge_effect(interactions(spark, root), spark.read.parquet(path))
+
+
 def cohort_nudge_rates_job(spark: SparkSession, root: str) -> DataFrame:
     return nudges.cohort_nudge_rates(interactions(spark, root), age_profile_job(spark, root))
 

@@ -186,3 +186,24 @@ SELECT p.profile, CAST(count(*) AS BIGINT) AS users, CAST(sum(s.windows) AS BIGI
 FROM summary s LEFT JOIN prof p USING (user_id)
 GROUP BY p.profile
 """
+
+# Windows near each nudge, found by comparing every pair of one user.
+NUDGE_EFFECT_SQL = _TELEMETRY_PRELUDE + ",\n" + _PROFILES.strip()[len("WITH "):] + """,
+nudges AS (SELECT row_number() OVER () AS n, user_id, timestamp AS t, nudge_type, action_taken FROM inter WHERE timestamp IS NOT NULL),
+near AS (
+  SELECT n, label, end_ts < t AS before
+  FROM nudges JOIN features USING (user_id)
+  WHERE (end_ts >= t - INTERVAL 24 HOURS AND end_ts < t) OR (start_ts >= t AND start_ts < t + INTERVAL 24 HOURS)
+),
+counted AS (
+  SELECT n, count(*) FILTER (before) AS wb, count(*) FILTER (before AND label = 1) AS fb,
+    count(*) FILTER (NOT before) AS wa, count(*) FILTER (NOT before AND label = 1) AS fa
+  FROM near GROUP BY n
+)
+SELECT nudge_type, action_taken, count(*) AS nudges,
+  CAST(coalesce(sum(wb), 0) AS BIGINT) AS windows_before, CAST(coalesce(sum(fb), 0) AS BIGINT) AS flagged_before,
+  sum(fb) / nullif(sum(wb), 0) AS share_before,
+  CAST(coalesce(sum(wa), 0) AS BIGINT) AS windows_after, CAST(coalesce(sum(fa), 0) AS BIGINT) AS flagged_after,
+  sum(fa) / nullif(sum(wa), 0) AS share_after
+FROM nudges LEFT JOIN counted USING (n) GROUP BY nudge_type, action_taken
+"""

@@ -8,6 +8,8 @@ under a fresh run folder inside the cluster's shared folder
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from ..operators.windows import sampling_interval
 from ..session import new_run_dir
 from ..sources import ingest, stores
 from ..sources.tables import FEATURE_NAMES, read_table
-from .windowing import WindowPlan
+from .windowing import SeriesPlan, WindowPlan
 
 CLEAN_COLUMNS = cleaning.CLEAN_COLUMNS
 
@@ -201,18 +203,33 @@ def usage_sessions_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def store_windows(plan: WindowPlan) -> str:
-    """Write the windows table, the fitted scaler and the label counts of a plan.
+    """Write the fitted scaler, the windows table and the label counts of a plan.
 
-    The label counts are taken from the stored table, so the windows are built once.
+    The scaler is stored first and used from there, and the label counts are
+    taken from the stored windows, so each is computed once.
     """
     run = plan.materialize_to
-    stores.write_windows(plan.window_table(), f"{run}/windows")
     stores.write_parquet(plan.scaler, f"{run}/scaler")
+    plan.use_scaler(plan.raw.sparkSession.read.parquet(f"{run}/scaler"))
+    stores.write_windows(plan.window_table(), f"{run}/windows")
     stored = plan.raw.sparkSession.read.parquet(f"{run}/windows")
     stores.write_parquet(label_counts(stored), f"{run}/label_distribution")
     return f"{run}/windows"
 
 
+def prepare_series_windows(rows: DataFrame, folder: str, channels: Sequence[str] | None = None) -> DataFrame:
+    """Windows of telemetry without users, stored with their labels and channel order in ``folder``/windows.
+
+    The fitted scaler is stored beside them. See ``windowing.SeriesPlan`` for
+    what ``rows`` must hold and how channels are chosen.
+    """
+    plan = SeriesPlan(rows, channels=channels, materialize_to=folder)
+    stores.write_parquet(plan.scaler, f"{folder}/scaler")
+    plan.use_scaler(rows.sparkSession.read.parquet(f"{folder}/scaler"))
+    stores.write_parquet(plan.window_table(), f"{folder}/windows")
+    return rows.sparkSession.read.parquet(f"{folder}/windows")
+
+
 def prepare_windows_job(spark: SparkSession, root: str) -> DataFrame:
     """Raw telemetry to stored, labelled window tensors (with scaler and label counts)."""
     plan = window_plan(spark, root, "prepare_windows")

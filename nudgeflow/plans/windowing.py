@@ -16,14 +16,16 @@ the cleaning shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..operators.cleaning import CLEAN_COLUMNS, ROWS_PER_SEGMENT, clean_series, distinct_readings
+from ..functions.columns import nan_to_null_all
+from ..operators.cleaning import CRITICAL, FILLED, KEYS, ROWS_PER_SEGMENT, TIE, clean_series, distinct_readings
 from ..operators.features import LABEL_THRESHOLD, features_of_steps, gather_windows
-from ..operators.scaling import CHANNELS, scaler_apply, scaler_fit
+from ..operators.scaling import CHANNELS, scaler_apply, scaler_fit, select_channels
 from ..operators.tensors import channel_list, pack_tensor
 from ..operators.windows import (
     STEP_SECONDS,
@@ -44,8 +46,13 @@ class WindowPlan:
     (per-user geometry) or fixed ``size_rows``/``step_rows`` for every user,
     the label threshold, an optional pre-fitted ``scaler`` table
     ``(channel, mean, scale)``, and an optional folder for the cleaned series.
+    ``channels`` are the ones that windows hold; labels and features always come
+    from the critical ones.
     """
 
+    #: Columns filled along each series and kept.
+    filled: Sequence[str] = FILLED
+
     def __init__(
         self,
         raw: DataFrame,
@@ -59,8 +66,10 @@ class WindowPlan:
         geometry: DataFrame | None = None,
         materialize_to: str | None = None,
         rows_per_segment: int = ROWS_PER_SEGMENT,
+        channels: Sequence[str] = CHANNELS,
     ):
-        self.raw = check_schema(raw, TELEMETRY, "telemetry")
+        self.raw = self._checked(raw)
+        self.channels = list(channels)
         self.window_seconds = window_seconds
         self.step_seconds = step_seconds
         self.size_rows = size_rows
@@ -71,6 +80,13 @@ class WindowPlan:
         self.materialize_to = materialize_to
         self.rows_per_segment = rows_per_segment
 
+    def _checked(self, raw: DataFrame) -> DataFrame:
+        return check_schema(raw, TELEMETRY, "telemetry")
+
+    @property
+    def standardised(self) -> list[str]:
+        return list(dict.fromkeys([*self.channels, *CRITICAL]))
+
     @cached_property
     def readings(self) -> DataFrame:
         return distinct_readings(self.raw)
@@ -78,7 +94,7 @@ class WindowPlan:
     @cached_property
     def series(self) -> DataFrame:
         """The cleaned series with each row's gap to the previous one (``gap_us``)."""
-        series = clean_series(self.readings, self.rows_per_segment, sizing=self.raw)
+        series = clean_series(self.readings, self.rows_per_segment, sizing=self.raw, columns=self.filled)
         if self.materialize_to:
             path = f"{self.materialize_to}/cleaned"
             series.write.parquet(path)
@@ -87,15 +103,19 @@ class WindowPlan:
 
     @cached_property
     def cleaned(self) -> DataFrame:
-        return self.series.select(*CLEAN_COLUMNS)
+        return self.series.drop("gap_us")
 
     @cached_property
     def scaler(self) -> DataFrame:
-        return self._scaler if self._scaler is not None else scaler_fit(self.cleaned, CHANNELS)
+        return self._scaler if self._scaler is not None else scaler_fit(self.cleaned, self.standardised)
+
+    def use_scaler(self, scaler: DataFrame) -> None:
+        """Standardise with a stored ``scaler``; call it before anything standardised is built."""
+        self.scaler = scaler
 
     @cached_property
     def scaled(self) -> DataFrame:
-        return scaler_apply(self.cleaned, self.scaler, CHANNELS)
+        return scaler_apply(self.cleaned, self.scaler, self.standardised)
 
     @cached_property
     def gaps(self) -> DataFrame:
@@ -116,13 +136,13 @@ class WindowPlan:
     @cached_property
     def members(self) -> DataFrame:
         """Window membership rows carrying the standardised values and time."""
-        rows = self.scaled.select("user_id", "row_idx", "timestamp", *CHANNELS)
+        rows = self.scaled.select("user_id", "row_idx", "timestamp", *self.standardised)
         return sliding_windows(rows, self.geometry)
 
     @cached_property
     def windows(self) -> DataFrame:
         """One row per window: ``steps`` array, features, label score and label."""
-        gathered = gather_windows(self.members, ["timestamp", *CHANNELS])
+        gathered = gather_windows(self.members, ["timestamp", *self.standardised])
         return features_of_steps(gathered, self.threshold)
 
     def window_table(self) -> DataFrame:
@@ -134,8 +154,8 @@ class WindowPlan:
             "user_id",
             "window_id",
             (F.col("window_id") * F.col("step_rows")).cast("long").alias("start_row"),
-            pack_tensor("steps", CHANNELS).alias("tensor"),
-            channel_list(CHANNELS).alias("channels"),
+            pack_tensor("steps", self.channels).alias("tensor"),
+            channel_list(self.channels).alias("channels"),
             "label",
         )
 
@@ -147,6 +167,11 @@ class WindowPlan:
         """Columns: ``user_id, window_id, label_score, label``."""
         return self.windows.select("user_id", "window_id", "label_score", "label")
 
+    def spans(self) -> DataFrame:
+        """Columns: ``user_id, window_id, label`` and the times of the first and last row, ``start_ts, end_ts``."""
+        times = [F.element_at("steps", at)["timestamp"].alias(name) for at, name in ((1, "start_ts"), (-1, "end_ts"))]
+        return self.windows.select("user_id", "window_id", "label", *times)
+
     def stretches(self) -> DataFrame:
         """Flagged windows with their time span, size, score and features."""
         first_ts = F.element_at(F.col("steps"), 1)["timestamp"]
@@ -160,3 +185,34 @@ class WindowPlan:
             "label_score",
             *FEATURE_NAMES,
         )
+
+
+class SeriesPlan(WindowPlan):
+    """Windows of rows that carry no user: all of them are one series.
+
+    ``rows`` need ``timestamp``, the critical channels and ``reading_id``, which
+    orders rows of one time; the other columns may be any. ``user_id`` and
+    ``received_at`` are left out, and every row counts, also repeated ones.
+    Channels are all numeric columns unless the caller names them. The series is
+    ordered, filled and cut segment by segment like a user's, so no task holds it.
+    """
+
+    def __init__(self, rows: DataFrame, *, channels: Sequence[str] | None = None, **options):
+        rows = rows.drop("user_id", "received_at")
+        channels = select_channels(rows.schema, keys=(), tie=(TIE,)) if channels is None else channels
+        self.filled = [c for c in rows.columns if c != TIE]
+        super().__init__(rows, channels=channels, **options)
+
+    def _checked(self, raw: DataFrame) -> DataFrame:
+        missing = [c for c in ("timestamp", TIE, *CRITICAL, *self.filled) if c not in raw.columns]
+        if missing:
+            raise ValueError(f"series lacks the columns {missing}")
+        return raw.withColumns({key: F.lit(0).cast("long") for key in KEYS})
+
+    @cached_property
+    def readings(self) -> DataFrame:
+        return nan_to_null_all(self.raw)
+
+    def window_table(self) -> DataFrame:
+        """Columns: ``window_id, start_row, tensor, channels, label``."""
+        return super().window_table().drop(*KEYS)
