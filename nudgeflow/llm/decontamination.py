@@ -50,8 +50,11 @@ def _minima(hashes: Column) -> Column:
 
 
 def _loose_words(text: Column) -> Column:
-    """Words in lower case of every script: a coarser match, settled by the exact one."""
-    return F.split(F.lower(text), NOT_WORD)
+    """Words in upper case of every script: a coarser match, settled by the exact one.
+
+    Lower case would not do: a Greek sigma's depends on the letters around it.
+    """
+    return F.split(F.upper(text), NOT_WORD)
 
 
 def fingerprints(text: Column) -> Column:

@@ -7,7 +7,6 @@ size and is broadcast, and texts are scored in Arrow batches.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,7 +22,6 @@ BITS = 16
 #: Count that every n-gram has in every language before any text is read.
 SMOOTHING = 0.5
 
-LETTER = re.compile(r"[^\W\d_]")
 UNDETERMINED = "und"
 
 
@@ -67,7 +65,7 @@ def predict_language(spark, text: Column, names: list[str], matrix: np.ndarray)
     shared = spark.sparkContext.broadcast(matrix)
 
     def predict(texts: pd.Series) -> pd.DataFrame:
-        known = [t.lower() if t and names and LETTER.search(t) else None for t in texts]
+        known = [t.lower() if t and names and any(map(str.isalpha, t)) else None for t in texts]
         sums = np.zeros((len(known), max(1, len(names))))
         for rows, starts, buckets in gram_blocks(known, SIZES, BITS):
             for each in buckets:

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import html
 import re
-from collections import defaultdict, deque
+from collections import Counter, defaultdict, deque
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -48,8 +48,8 @@ SELF_CLOSING = {"p", "li", "dt", "dd", "tr", "td", "th", "option"}
 #: The rest of a self-closed tag; a slash that ends an unquoted value belongs to the value.
 CLOSED = r"(?:\s*+[^\s\"'>/=]++(?:\s*+=\s*+(?:\"[^\"]*+\"|'[^']*+'|[^\s\"'>]++))?+)*+\s*+/>"
 TOKENS = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<(?:{RAW}|{HIDDEN})(?=[\s/]){CLOSED}|<({RAW})(?=[\s/>])[^>]*>.*?(?:</\1(?=[\s/>])[^>]*>|\Z)"
-    rf"|<(/?)({HIDDEN})(?=[\s/>])[^>]*>|<(/?)([a-zA-Z][\w:-]*)((?:[^'\">]|\"[^\"]*\"|'[^']*')*)>"
+    rf"<!--(?:-?>|.*?(?:--!?>|\Z))|<(?:{RAW}|{HIDDEN})(?=[\s/]){CLOSED}|<({RAW})(?=[\s/>])[^>]*>.*?(?:</\1(?=[\s/>])[^>]*>|\Z)"
+    rf"|<(/?)({HIDDEN})(?=[\s/>])[^>]*>|<(/?)([a-zA-Z][\w:-]*)((?:[^>=]++|=\s*+(?:\"[^\"]*+\"|'[^']*+')?+)*+)>"
     r"|<[!?/][^>]*>|([^<]+|<)",
     re.S | re.I,
 )
@@ -122,6 +122,7 @@ def page_blocks(page: str) -> list[Block]:
     parts: list[str] = []
     linked = [0]
     in_link, elements = False, 0
+    open_tags: Counter[str] = Counter()
 
     def close() -> None:
         text = " ".join(html.unescape("".join(parts)).split())
@@ -161,12 +162,14 @@ def page_blocks(page: str) -> list[Block]:
                     parts.append(" ")
                 continue
             close()
-            if ending or (tag in SELF_CLOSING and stack[-1][0] == tag):
-                at = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == tag), 0)
-                if at:
-                    del stack[at:]
+            if open_tags[tag] and (ending or (tag in SELF_CLOSING and stack[-1][0] == tag)):
+                closed = None
+                while closed != tag:
+                    closed = stack.pop()[0]
+                    open_tags[closed] -= 1
             if not ending and tag not in VOID:
                 elements += 1
+                open_tags[tag] += 1
                 stack.append((tag, elements, _kinds(tag, attributes, stack[-1][2])))
     close()
     return blocks
@@ -190,8 +193,10 @@ def cheapest_labels(gains: list[float], edges: dict[int, dict[int, float]]) -> l
 
     ``gains[i]`` is what calling node ``i`` true saves over calling it false;
     ``edges[i][j]`` is the cost of different labels, given both ways. Nodes that
-    their neighbours cannot outweigh are settled first; the others go through
-    augmenting paths from gains to losses.
+    their neighbours cannot outweigh are settled first. Each other gain is then
+    led to the losses nearest to it, along augmenting paths. Where it reaches none,
+    no later path can cross the nodes it does reach, so these are settled too and
+    no part of a long page is searched again and again.
     """
     rest = list(gains)
     room = {i: dict(near) for i, near in edges.items()}
@@ -208,29 +213,33 @@ def cheapest_labels(gains: list[float], edges: dict[int, dict[int, float]]) -> l
             del room[j][i]
             waiting.append(j)
         near.clear()
-    while True:
-        came = {i: i for i in range(len(rest)) if not settled[i] and rest[i] > 0}
-        queue, end = deque(came), None
-        while queue and end is None:
-            i = queue.popleft()
-            for j, free in room.get(i, {}).items():
-                if free > 1e-12 and j not in came:
-                    came[j] = i
-                    if rest[j] < -1e-12:
-                        end = j
-                        break
-                    queue.append(j)
-        if end is None:
-            return [rest[i] > 0 if settled[i] else i in came for i in range(len(rest))]
-        path = [end]
-        while came[path[-1]] != path[-1]:
-            path.append(came[path[-1]])
-        flow = min([rest[path[-1]], -rest[end]] + [room[a][b] for b, a in zip(path, path[1:])])
-        rest[path[-1]] -= flow
-        rest[end] += flow
-        for b, a in zip(path, path[1:]):
-            room[a][b] -= flow
-            room[b][a] += flow
+    labels = [done and gain > 0 for done, gain in zip(settled, rest)]
+    for source in range(len(rest)):
+        while not settled[source] and rest[source] > 1e-12:
+            came, queue, end = {source: source}, deque([source]), None
+            while queue and end is None:
+                i = queue.popleft()
+                for j, free in room.get(i, {}).items():
+                    if free > 1e-12 and j not in came and not settled[j]:
+                        came[j] = i
+                        if rest[j] < -1e-12:
+                            end = j
+                            break
+                        queue.append(j)
+            if end is None:
+                for i in came:
+                    settled[i] = labels[i] = True
+                break
+            path = [end]
+            while path[-1] != source:
+                path.append(came[path[-1]])
+            flow = min([rest[source], -rest[end]] + [room[a][b] for b, a in zip(path, path[1:])])
+            rest[source] -= flow
+            rest[end] += flow
+            for b, a in zip(path, path[1:]):
+                room[a][b] -= flow
+                room[b][a] += flow
+    return labels
 
 
 def main_text(page: str | None, weights: np.ndarray) -> str:

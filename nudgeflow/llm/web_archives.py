@@ -10,9 +10,11 @@ from __future__ import annotations
 import base64
 import hashlib
 import json
+import re
 import uuid
 import zipfile
 from collections.abc import Iterator
+from datetime import UTC, datetime
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -26,6 +28,8 @@ from nudgeflow.session import new_run_dir
 DATA, INDEX = "archive/data.warc", "indexes/records.jsonl"
 #: An archive is closed once its records exceed this size.
 ARCHIVE_BYTES = 256 << 20
+#: Bytes read first to find the end of a record's head.
+HEAD_BYTES = 4096
 #: Records are read in runs of about this many bytes.
 RANGE_BYTES = 8 << 20
 RANGES_PER_TASK = 4
@@ -47,7 +51,7 @@ def with_first_copies(pages: DataFrame, least_bytes: int = LEAST_SHARED_BYTES) -
     return pages.select("page_id", "url", "html").join(later, "page_id", "left")
 
 
-def _record(page_id, url, payload: bytes, refers_to) -> bytes:
+def _record(page_id, url, payload: bytes, refers_to, date: str) -> bytes:
     digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n"
     block = http.encode() + (payload if refers_to is None else b"")
@@ -56,8 +60,10 @@ def _record(page_id, url, payload: bytes, refers_to) -> bytes:
         "WARC/1.1",
         f"WARC-Type: {'response' if refers_to is None else 'revisit'}",
         f"WARC-Record-ID: <urn:page:{'' if page_id is None else page_id}>",
+        f"WARC-Date: {date}",
         f"WARC-Target-URI: {address}",
         f"WARC-Payload-Digest: sha1:{digest}",
+        "Content-Type: application/http;msgtype=response",
         f"Content-Length: {len(block)}",
     ]
     if refers_to is not None:
@@ -70,14 +76,20 @@ def _number(value):
     return None if pd.isna(value) else int(value)
 
 
-def write_archives(pages: DataFrame, folder: str, archive_bytes: int = ARCHIVE_BYTES) -> DataFrame:
+def write_archives(
+    pages: DataFrame, folder: str, archive_bytes: int = ARCHIVE_BYTES, captured: datetime | None = None
+) -> DataFrame:
     """Write every page as a record and return the ``archive`` files, one row each.
 
+    Records are dated ``captured``, by default now.
+
     Each task writes files with names of its own; only those of finished tasks
     are returned, so a repeated task leaves no record twice. Records go straight
     to the shared folder, one at a time.
     """
 
+    date = (captured or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
+
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rows = (row for batch in batches for row in batch.itertuples(index=False))
         row = next(rows, None)
@@ -88,7 +100,7 @@ def write_archives(pages: DataFrame, folder: str, archive_bytes: int = ARCHIVE_B
                 with archive.open(DATA, "w", force_zip64=True) as data:
                     while row is not None and size < archive_bytes:
                         payload = (row.html or "").encode("utf-8", "surrogatepass")
-                        record = _record(_number(row.page_id), row.url, payload, _number(row.refers_to))
+                        record = _record(_number(row.page_id), row.url, payload, _number(row.refers_to), date)
                         data.write(record)
                         index.append(json.dumps({"offset": size, "length": len(record)}))
                         size += len(record)
@@ -99,33 +111,74 @@ def write_archives(pages: DataFrame, folder: str, archive_bytes: int = ARCHIVE_B
     return stored(pages.select("page_id", "url", "html", "refers_to").mapInPandas(write, "archive string"), "web-archives")
 
 
+def _places(file, members: dict) -> Iterator[tuple[int, int]]:
+    """Start and end of every record: from this library's index, or else from the heads of the records."""
+    if INDEX in members:
+        first = members[DATA].start
+        for line in file.read_at(members[INDEX].size, members[INDEX].start).splitlines():
+            entry = json.loads(line)
+            yield first + entry["offset"], first + entry["offset"] + entry["length"]
+        return
+    for member in members.values():
+        at, end = member.start, member.start + member.size
+        while member.name.endswith(".warc") and at < end:
+            size = HEAD_BYTES
+            while (body := (head := file.read_at(min(size, end - at), at)).find(b"\r\n\r\n")) < 0:
+                if size >= end - at:
+                    raise ValueError(f"damaged record in {member.name}")
+                size *= 2
+            next_at = at + body + 4 + int(_fields(head[:body])["content-length"]) + 4
+            yield at, next_at
+            at = next_at
+
+
 def _ranges(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Runs of whole records, from each archive's directory and index."""
+    """Runs of whole records that lie side by side."""
     for path in (path for batch in batches for path in batch["archive"]):
         found = []
         with open_ranges(path) as file:
-            members = {member.name: member for member in stored_members(file)}
-            index = file.read_at(members[INDEX].size, members[INDEX].start)
-        start = end = 0
-        for line in index.splitlines():
-            entry = json.loads(line)
-            end = entry["offset"] + entry["length"]
-            if end - start >= RANGE_BYTES:
-                found.append((path, members[DATA].start + start, end - start))
-                start = end
-        if end > start:
-            found.append((path, members[DATA].start + start, end - start))
-        yield pd.DataFrame(found, columns=["archive", "start", "length"])
+            start = end = 0
+            for first, last in _places(file, {member.name: member for member in stored_members(file)}):
+                if first != end or last - start > RANGE_BYTES:
+                    found.append((path, start, end - start))
+                    start = first
+                end = last
+            found.append((path, start, end - start))
+        yield pd.DataFrame([run for run in found if run[2]], columns=["archive", "start", "length"])
 
 
 def _fields(head: bytes) -> dict[str, str]:
-    lines = head.decode("utf-8", "surrogatepass").split("\r\n")[1:]
-    return dict(line.split(": ", 1) for line in lines if ": " in line)
+    """Header fields by name in lower case; names are the same in any case."""
+    lines = head.decode("utf-8", "replace").split("\r\n")[1:]
+    fields = (line.partition(":") for line in lines if ":" in line)
+    return {name.strip().lower(): value.strip() for name, _, value in fields}
 
 
 def _page_number(urn: str | None) -> int | None:
-    digits = (urn or "").rpartition(":")[2].rstrip(">")
-    return int(digits) if digits else None
+    known = re.fullmatch(r"<urn:page:(-?\d+)>", urn or "")
+    return int(known.group(1)) if known else None
+
+
+def _content(warc: dict[str, str], block: bytes, path: str) -> tuple:
+    """A record's page, url, full size, digest, type, original and own payload."""
+    head, blank, payload = block.partition(b"\r\n\r\n")
+    size = _fields(head).get("content-length") if blank else None
+    digest = warc.get("warc-payload-digest", "").removeprefix("sha1:")
+    own = warc["warc-type"] == "response"
+    if own:
+        found = base64.b32encode(hashlib.sha1(payload).digest()).decode()
+        if "warc-payload-digest" in warc and ":" not in digest and found != digest:
+            raise ValueError(f"damaged record in {path}")
+        digest, size = found, len(payload)
+    return (
+        _page_number(warc.get("warc-record-id")),
+        warc.get("warc-target-uri"),
+        None if size is None else int(size),
+        digest or None,
+        warc["warc-type"],
+        _page_number(warc.get("warc-refers-to")),
+        payload if own else None,
+    )
 
 
 def _records(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -137,32 +190,23 @@ def _records(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             while at < len(data):
                 body = data.index(b"\r\n\r\n", at) + 4
                 warc = _fields(data[at : body - 4])
-                end = body + int(warc["Content-Length"])
-                payload_at = data.index(b"\r\n\r\n", body) + 4
-                http, payload = _fields(data[body : payload_at - 4]), data[payload_at:end]
-                digest = warc["WARC-Payload-Digest"].removeprefix("sha1:")
-                if warc["WARC-Type"] == "response" and base64.b32encode(hashlib.sha1(payload).digest()).decode() != digest:
-                    raise ValueError(f"damaged record in {path}")
-                out.append(
-                    (
-                        _page_number(warc["WARC-Record-ID"]),
-                        warc.get("WARC-Target-URI"),
-                        int(http["Content-Length"]),
-                        digest,
-                        warc["WARC-Type"],
-                        _page_number(warc.get("WARC-Refers-To")),
-                        payload if warc["WARC-Type"] == "response" else None,
-                    )
-                )
+                end = body + int(warc["content-length"])
+                if warc["warc-type"] in ("response", "revisit"):
+                    out.append(_content(warc, data[body:end], path))
                 at = end + 4
             names = ["page_id", "url", "payload_bytes", "payload_digest", "record_type", "refers_to", "payload"]
-            yield pd.DataFrame(out, columns=names).astype({"page_id": "Int64", "refers_to": "Int64"})
+            yield pd.DataFrame(out, columns=names).astype(
+                {"page_id": "Int64", "payload_bytes": "Int64", "refers_to": "Int64"}
+            )
 
 
 def read_archives(archives: DataFrame) -> DataFrame:
     """All records of the files in column ``archive``.
 
     A revisit has no ``payload`` of its own, but the size and digest of the full one.
+    Archives of other tools need stored, uncompressed WARC files. Their records
+    have a ``page_id`` only if the record id is one that this library writes, and
+    need no digest; requests and other kinds of records are left out.
     """
     archives = spread(archives.select("archive"), 1)
     ranges = stored(archives.mapInPandas(_ranges, "archive string, start long, length long"), "web-archives")

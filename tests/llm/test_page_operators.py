@@ -1,11 +1,15 @@
 """Url rules, page text, web archives and token files."""
 
+import base64
+import hashlib
+import re
+import time
 import zipfile
 
 import numpy as np
 import pytest
 
-from nudgeflow.llm import page_text, token_counts, url_filter, web_archives
+from nudgeflow.llm import page_text, token_counts, token_files, url_filter, web_archives
 from nudgeflow.llm.files import open_ranges
 from nudgeflow.llm.zip_reader import stored_members
 
@@ -47,6 +51,32 @@ def test_hidden_elements_hide_only_their_own_content(markup, shown):
     assert " ".join(" ".join(texts).split()) == " ".join(f"The old mill {shown} stood idle. Nobody kept the records.".split())
 
 
+@pytest.mark.parametrize(
+    "markup, shown",
+    [
+        ("<span title=don't>was</span>", "was"),
+        ("<span title=\"a > 'b\" lang='en'>was</span>", "was"),
+        ("<!-->was", "was"),
+        ("<!--->was", "was"),
+        ("<!-- a --!>was<!-- > b -->", "was"),
+        ("<img alt = 'x > y'>was", "was"),
+    ],
+)
+def test_odd_tags_and_comments_cut_nothing_off(markup, shown):
+    blocks = page_text.page_blocks(f"<p>The mill {markup} old.</p><p>It isn't now.</p>")
+    assert [block.text for block in blocks] == [f"The mill {shown} old.", "It isn't now."]
+
+
+def test_long_pages_take_seconds():
+    weights = page_text.train_block_weights()
+    items = "".join(f"<li><a href='/{i}'>Item {i}</a> and some words</li>" for i in range(50_000))
+    pages = [f"<div class=content><h1>List</h1><ul>{items}</ul></div>", "<div>x" * 50_000 + "</p>" * 50_000]
+    began = time.time()
+    for page in pages:
+        page_text.main_text(page, weights)
+    assert time.time() - began < 60
+
+
 def test_an_unclosed_script_runs_to_the_end():
     assert [block.text for block in page_text.page_blocks("<p>The mill.</p><script>var a = 1; <p>b</p>")] == ["The mill."]
 
@@ -86,6 +116,65 @@ def test_archives_return_every_page(spark, folder, monkeypatch):
     assert found[4]["payload_digest"] == "3I42H3S6NNFQ2MSVX7XZKYAYSCX5QBYJ"
 
 
+def test_records_are_dated_and_equal_brute_force(spark, tmp_path):
+    """Made-up pages with equal payloads, a repeated row and a long one."""
+    htmls = ["<p>é</p>", "x", None, "", "x", "y" * 3_000_000, "x"]
+    rows = [(i, f"http://example.com/{i}", html) for i, html in enumerate(htmls)] + [(5, "http://example.com/5", htmls[5])]
+    pages = web_archives.with_first_copies(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    archives = web_archives.write_archives(pages, str(tmp_path))
+    for row in archives.collect():
+        with zipfile.ZipFile(row.archive) as archive:
+            heads = re.findall(rb"WARC/1.1\r\n.*?\r\n\r\n", archive.read(web_archives.DATA), re.S)
+            assert heads and all(re.search(rb"\r\nWARC-Date: \d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ\r\n", head) for head in heads)
+    found = [tuple(r)[:1] + tuple(r)[2:] for r in web_archives.read_archives(archives).collect()]
+    want = []
+    for i, _, html in rows:
+        data = (html or "").encode()
+        last = max(j for j, _, other in rows if (other or "") == (html or ""))
+        digest = base64.b32encode(hashlib.sha1(data).digest()).decode()
+        first = (i, len(data), digest)
+        want.append((*first, "response", None, data) if i == last else (*first, "revisit", last, None))
+    assert sorted(found, key=str) == sorted(want, key=str)
+
+
+def test_archives_of_other_tools_are_read(spark, tmp_path, monkeypatch):
+    """A made-up archive without an index, with a record that has no digest and one that isn't a page."""
+    monkeypatch.setattr(web_archives, "HEAD_BYTES", 16)
+    http = b"HTTP/1.1 200 OK\r\nServer: x\r\n\r\n<p>old mill</p>"
+    records = b""
+    for kind, block in (("warcinfo", b"software: other"), ("response", http), ("request", b"GET / HTTP/1.1\r\n\r\n")):
+        head = f"WARC/1.0\r\nwarc-type:{kind}\r\nWARC-Record-ID: <urn:uuid:1-2>\r\nWARC-Target-URI: http://a.example\r\n"
+        records += f"{head}Content-Length: {len(block)}\r\n\r\n".encode() + block + b"\r\n\r\n"
+    with zipfile.ZipFile(tmp_path / "other.wacz", "w") as archive:
+        archive.writestr("pages/pages.jsonl", "{}")
+        archive.writestr("archive/rec-0.warc", records)
+    frame = spark.createDataFrame([(str(tmp_path / "other.wacz"),)], "archive string")
+    (row,) = web_archives.read_archives(frame).collect()
+    assert (row.page_id, row.url, row.payload_bytes, bytes(row.payload)) == (None, "http://a.example", 15, b"<p>old mill</p>")
+    assert row.payload_digest == base64.b32encode(hashlib.sha1(b"<p>old mill</p>").digest()).decode()
+
+
+def test_token_counts_of_documents(spark, folder, empty_folder, tmp_path, monkeypatch):
+    """A small vocabulary of single bytes and a few pairs; blanks come in runs far beyond any text's."""
+    tokens = [bytes([b]) for b in range(256)] + [b"th", b" t", b"  ", b"    ", b"er"]
+    lines = [f"{base64.b64encode(token).decode()} {rank}" for rank, token in enumerate(tokens)]
+    (tmp_path / "byte_bpe_50k.tiktoken").write_text("\n".join(lines))
+    monkeypatch.setenv("TOKENIZER_DIR", str(tmp_path))
+    encode = token_files.encoder({token: rank for rank, token in enumerate(tokens)})
+    texts = {r.doc_id: r.text or "" for r in spark.read.parquet(f"{folder}/documents.parquet").collect()}
+    got = token_files.document_token_counts(spark, folder).collect()
+    assert len(got) == len(texts) + 1  # one document is there twice
+    assert all(r.n_tokens == len(encode(texts[r.doc_id])) for r in got)
+    assert token_files.document_token_counts(spark, empty_folder).count() == 0
+
+    monkeypatch.setattr(token_files, "LONG_SPACE", re.compile(r"(?!)"))
+    plain = {text: encode(text) for text in (" " * 1500, "a" + " \n" * 900 + "b  c", "\t" * 1200 + "'s", "a\x1c" + " " * 1100 + "1")}
+    monkeypatch.undo()
+    for text, ids in plain.items():
+        assert encode(text) == ids
+    assert len(encode(" " * 2_000_000 + "a")) >= 500_000
+
+
 def test_zip64_members_are_located(tmp_path, monkeypatch):
     monkeypatch.setattr(zipfile, "ZIP64_LIMIT", 50)  # forces the wide fields on a small file
     with zipfile.ZipFile(tmp_path / "a.zip", "w") as archive:

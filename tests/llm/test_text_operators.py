@@ -156,3 +156,45 @@ def test_languages_of_textless_rows_are_undetermined(spark, folder):
     found = rows_by_id(languages.document_languages(spark, folder))
     assert {found[i]["lang_pred"] for i in (1_003, 1_004, 1_005)} == {"und"}
     assert found[1_006]["lang_pred"] in {"en", "de"}
+
+
+def test_signs_without_letters_are_undetermined(spark, folder):
+    names, matrix = languages.language_model(spark.read.parquet(f"{folder}/documents.parquet"))
+    texts = spark.createDataFrame([("½ ² ③ ½",), ("12 _ !",), ("½ a",)], "text string")
+    told = texts.select(languages.predict_language(spark, texts["text"], names, matrix).alias("t")).collect()
+    assert [r.t.lang_pred == "und" for r in told] == [True, True, False]
+
+
+def test_shared_passages_of_any_script_equal_brute_force(spark):
+    """Made-up texts of few words in several scripts, so that many runs of ten words are shared."""
+    import random
+    import re
+
+    draw = random.Random(6)
+    words = ["ΟΔΟΣ", "ΣΑΣ", "οδος", "The", "the", "STRASSE", "straße", "İstanbul", "ﬁsh", "мир", "水"]
+    joined = lambda n: "".join(draw.choice(words) + draw.choice([" ", ".", ", ", "-", "\n"]) for _ in range(n))
+    items = [(i, joined(draw.choice([3, 10, 14, 30]))) for i in range(25)] + [(99, "ΟΔΟΣ.ΣΑΣ." * 5)]
+    texts = [joined(25) + items[i % 26][1].replace(".", " ") + joined(9) for i in range(40)] + ["ΟΔΟΣ ΣΑΣ " * 5, None, ""]
+
+    def split(text):
+        lowered = re.sub("[A-Z]", lambda m: m.group().lower(), text or "")
+        return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lowered)
+
+    want = {}
+    for doc_id, text in enumerate(texts):
+        own, hit, found = split(text), set(), set()
+        for item, passage in items:
+            passage = split(passage)
+            size = min(10, len(passage))
+            runs = {tuple(passage[i : i + size]) for i in range(len(passage) - size + 1)}
+            for i in range(len(own) - size + 1):
+                if tuple(own[i : i + size]) in runs:
+                    hit.update(range(i, i + size))
+                    found.add(item)
+        if hit:
+            want[doc_id] = (len(hit), found)
+    got = decontamination.benchmark_hits(
+        spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
+    ).collect()
+    assert {r.doc_id: (r.n_hit, set(r["items"])) for r in got} == want
+    assert want[40][0] == 10
