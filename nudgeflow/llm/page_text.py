@@ -67,7 +67,7 @@ HINTS = {
 }
 HINTS = {kind: re.compile(pattern) for kind, pattern in HINTS.items()}
 PLACES = {"nav": "menu", "header": "frame", "footer": "frame", "aside": "frame", "form": "notice", "button": "notice",
-          "dialog": "notice", "article": "content", "main": "content"}
+          "dialog": "notice", "article": "content", "main": "content"}
 KINDS = [*HINTS, "heading", "paragraph", "links", "length", "sentence", "one"]
 
 

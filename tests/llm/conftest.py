@@ -45,7 +45,7 @@ def folder(spark, tmp_path_factory):
     spark.createDataFrame(items, "item_id long, text string").write.parquet(f"{root}/benchmark.parquet")
     article = "<nav><a href='/'>Home</a></nav><article><h1>A &amp; B</h1><p>The <b>old</b>  mill.</p></article><footer>Imprint</footer>"
     pages = [(1, "https://www.Online-Casino.example.com/x?y", article), (2, "http://a.example.net/en/1#t", article),
-             (3, None, None), (4, "no address", ""), (5, "https://example.com/de/", "<p>broken <b")]
+             (3, None, None), (4, "no address", ""), (5, "https://example.com/de/", "<p>broken <b")]
     spark.createDataFrame(pages, "page_id long, url string, html string").write.parquet(f"{root}/pages.parquet")
     return root
 

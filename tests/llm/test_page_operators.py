@@ -111,7 +111,7 @@ def test_archives_return_every_page(spark, folder, monkeypatch):
     found = {r["page_id"]: r for r in web_archives.archived_pages(spark, folder).collect()}
     assert {i: (r["record_type"], r["refers_to"]) for i, r in found.items()} == {
         1: ("revisit", 2), 2: ("response", None), 3: ("revisit", 4), 4: ("response", None), 5: ("response", None),
-    }
+    }
     assert found[1]["payload_bytes"] == found[2]["payload_bytes"] > 0
     assert found[4]["payload_digest"] == "3I42H3S6NNFQ2MSVX7XZKYAYSCX5QBYJ"
 
