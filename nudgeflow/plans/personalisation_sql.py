@@ -207,3 +207,21 @@ SELECT nudge_type, action_taken, count(*) AS nudges,
   sum(fa) / nullif(sum(wa), 0) AS share_after
 FROM nudges LEFT JOIN counted USING (n) GROUP BY nudge_type, action_taken
 """
+
+# The first window of every run of flagged ones, with the user's top nudge and strategy.
+NUDGE_TRIGGERS_SQL = _TELEMETRY_PRELUDE + ",\n" + _PROFILES.strip()[len("WITH "):] + """,
+cohort_users AS (SELECT DISTINCT user_id, profile FROM per_user),
+chosen AS (
+  SELECT DISTINCT ON (u.user_id) u.user_id, r.nudge_type
+  FROM cohort_users u JOIN rates r ON r.profile IS NOT DISTINCT FROM u.profile
+  LEFT JOIN per_user o ON o.user_id = u.user_id AND o.nudge_type = r.nudge_type
+  ORDER BY u.user_id, (coalesce(o.accepted, 0) + 5 * r.rate) / (coalesce(o.shown, 0) + 5) DESC, r.nudge_type
+),
+runs AS (
+  SELECT user_id, window_id, end_ts, label, lag(label, 1, 0) OVER (PARTITION BY user_id ORDER BY window_id) AS before
+  FROM features
+)
+SELECT user_id, window_id, end_ts AS triggered_at, nudge_type, nudge_strategy
+FROM runs LEFT JOIN chosen USING (user_id) LEFT JOIN prof USING (user_id)
+WHERE label = 1 AND before = 0
+"""

@@ -133,7 +133,7 @@ def test_segments_hold_few_rows_despite_stray_and_missing_times(spark):
     sizes = staged.groupBy("user_id", "_segment").agg(
         F.count("*").alias("n"), F.min("timestamp").alias("lo"), F.max("timestamp").alias("hi"),
         F.min("reading_id").alias("lo_id"), F.max("reading_id").alias("hi_id"),
-    ).orderBy("user_id", "_segment").collect()
+    ).orderBy("user_id", "_segment").collect()
     assert [r.n for r in sizes if r.user_id == 2] == [1, 1]
     hot = [r for r in sizes if r.user_id == 1]
     assert max(r.n for r in hot) <= 1_000 and 14 <= len(hot) <= 40

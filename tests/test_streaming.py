@@ -8,8 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from nudgeflow.operators import nudges, qlearning as ql
-from nudgeflow.sources.tables import POLICY_TRANSITIONS, REWARDS
-from nudgeflow.streaming import policies, totals
+from nudgeflow.plans.windowing import WindowPlan
+from nudgeflow.sources.tables import POLICY_TRANSITIONS, REWARDS, TELEMETRY
+from nudgeflow.streaming import policies, totals, windows
 
 SETTINGS = "policy_id long, n_states int, n_actions int, alpha double, gamma double, epsilon double"
 
@@ -52,18 +53,17 @@ def test_stream_reward_totals_ignore_repeats(spark):
     assert got == want
 
 
-def test_stream_window_scores_equal_batch_windows(spark):
-    from nudgeflow.plans.windowing import WindowPlan
-    from nudgeflow.sources.tables import TELEMETRY
-    from nudgeflow.streaming import windows
+def fixed(spark, frame):
+    """The small frame's rows as they are now."""
+    return spark.createDataFrame(frame.collect(), frame.schema)
+
 
+def made_up_telemetry():
+    """User 1 holds most rows; user 2 reports touches only later; user 3 never does; some values and times are missing."""
     rng = random.Random(17)
-    base = tempfile.mkdtemp(prefix="nudgeflow-test-")
     t0 = dt.datetime(2026, 3, 2)
     rows, rid = [], 0
-    # Made-up readings: user 1 holds most rows; user 2 reports touches only later;
-    # user 3 never reports touches; some values and times are missing.
-    for user, n in ((1, 160), (2, 40), (3, 20)):
+    for user, n in ((1, 450), (2, 40), (3, 20)):
         t = t0
         for i in range(n):
             t = t + dt.timedelta(seconds=rng.choice([1, 2, 3, 3, 4]))
@@ -74,35 +74,72 @@ def test_stream_window_scores_equal_batch_windows(spark):
             rows.append((rid, user, ts, scroll, float(rng.randint(0, 5)), touch, rng.uniform(5, 500), 1, "app",
                          t + delay))
             rid += 1
-    rows += [r[:-1] + (r[-1] + dt.timedelta(seconds=20),) for r in rows[::17]]  # re-deliveries
+    return rows + [r[:-1] + (r[-1] + dt.timedelta(seconds=20),) for r in rows[::17]]  # re-deliveries
+
+
+def deliver_arrivals(spark, rows, source, deliveries, files, run):
+    """Deliver in order of arrival, with a run (and restart) after each; every file covers its whole delivery's time."""
+    arrivals = sorted(rows, key=lambda r: r[-1])
+    for k in range(deliveries):
+        part = arrivals[k * len(arrivals) // deliveries:(k + 1) * len(arrivals) // deliveries]
+        for file in range(files):
+            deliver(spark, part[file::files], TELEMETRY, source)
+        run()
+    return arrivals
+
+
+def test_stream_window_scores_equal_batch_windows(spark):
+    base = tempfile.mkdtemp(prefix="nudgeflow-test-")
+    rows = made_up_telemetry()
     table = spark.createDataFrame(rows, TELEMETRY)
-    frozen = WindowPlan(table)
-    scaler, geometry = frozen.scaler, frozen.geometry
+    frozen = WindowPlan(table, materialize_to=f"{base}/frozen")
+    scaler, geometry = fixed(spark, frozen.scaler), fixed(spark, frozen.geometry)
     want = sorted(frozen.windows.select(*windows.OUTPUT).collect())
-    lateness = windows.lateness_bound(table)
-    arrivals = sorted(rows, key=lambda r: r[-1])
-    for k in range(3):  # three deliveries in arrival order, one stream run (and restart) each
-        part = arrivals[k * len(arrivals) // 3:(k + 1) * len(arrivals) // 3]
-        for file in range(3):  # each file covers the whole delivery's time
-            deliver(spark, part[file::3], TELEMETRY, f"{base}/source")
-        windows.stream_window_scores(spark, f"{base}/source", scaler, geometry, lateness, f"{base}/state",
-                                     f"{base}/emitted", f"{base}/checkpoint")
+    lateness = windows.lateness_bound(table) + 650_000_000  # files of a delivery overlap by up to 650 seconds
+
+    def run():
+        windows.stream_window_scores(spark, f"{base}/source", scaler, geometry, lateness, f"{base}/emitted", f"{base}/checkpoint")
+
+    arrivals = deliver_arrivals(spark, rows, f"{base}/source", 2, 2, run)
+    early = windows.emitted_windows(spark, f"{base}/emitted").count()
     # A made-up reading from long before user 1's final rows is set apart, not numbered.
-    late = (rid, 1, t0 - dt.timedelta(days=1), 1.0, 1.0, 1.0, 10.0, 1, "app", arrivals[-1][-1])
+    late = (9_999, 1, dt.datetime(2026, 3, 1), 1.0, 1.0, 1.0, 10.0, 1, "app", arrivals[-1][-1])
     deliver(spark, [late], TELEMETRY, f"{base}/source")
-    windows.stream_window_scores(spark, f"{base}/source", scaler, geometry, lateness, f"{base}/state",
-                                 f"{base}/emitted", f"{base}/checkpoint")
-    assert [tuple(r) for r in windows.late_readings(spark, f"{base}/state").collect()] == [late]
-    windows.flush_window_scores(spark, f"{base}/state", f"{base}/emitted", scaler, geometry)
-    got = windows.emitted_windows(spark, f"{base}/emitted").select(*windows.OUTPUT)
-    assert got.count() == got.select("user_id", "window_id").distinct().count()  # each window once
+    windows.end_input(spark, f"{base}/source")
+    run()
+    assert [tuple(r) for r in windows.late_readings(spark, f"{base}/emitted", f"{base}/source").collect()] == [late]
+    got_rows = sorted(windows.emitted_windows(spark, f"{base}/emitted").collect())
+    assert 0 < early < len(got_rows) == len({(r.user_id, r.window_id) for r in got_rows})  # each window once
     assert len(want) > 20
-    got_rows = sorted(got.collect())
     assert [(r.user_id, r.window_id, r.label) for r in got_rows] == [(r.user_id, r.window_id, r.label) for r in want]
     for a, b in zip(got_rows, want):
         assert [a[c] for c in windows.OUTPUT[2:]] == pytest.approx([b[c] for c in windows.OUTPUT[2:]], nan_ok=True)
 
 
+def test_stream_nudge_triggers_once_per_run_of_flagged_windows(spark):
+    base = tempfile.mkdtemp(prefix="nudgeflow-test-")
+    rows = made_up_telemetry()
+    frozen = WindowPlan(spark.createDataFrame(rows, TELEMETRY), size_rows=4, step_rows=1, materialize_to=f"{base}/frozen")
+    scaler, geometry = fixed(spark, frozen.scaler), fixed(spark, frozen.geometry)
+    labels = {(r.user_id, r.window_id): r for r in frozen.spans().collect()}
+    nudges = spark.createDataFrame([(1, "pause", "goals")], "user_id long, nudge_type string, nudge_strategy string")
+    want = sorted(
+        (u, k, r.end_ts, *(("pause", "goals") if u == 1 else (None, None)))
+        for (u, k), r in labels.items()
+        if r.label == 1 and (k == 0 or labels[u, k - 1].label == 0)
+    )
+    assert 3 < len(want) < sum(r.label for r in labels.values())
+
+    def run(files=3):
+        windows.stream_nudge_triggers(spark, f"{base}/source", scaler, geometry, 900_000_000, nudges, f"{base}/triggers",
+                                      f"{base}/checkpoint", files_per_batch=files)
+
+    deliver_arrivals(spark, rows, f"{base}/source", 2, 3, run)
+    windows.end_input(spark, f"{base}/source")
+    run()
+    assert sorted(map(tuple, spark.read.parquet(f"{base}/triggers").collect())) == want
+
+
 def test_stream_nudge_decisions_use_the_tables_current_at_arrival(spark):
     base = tempfile.mkdtemp(prefix="nudgeflow-test-")
     t = dt.datetime(2026, 3, 2)

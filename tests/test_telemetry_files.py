@@ -35,7 +35,7 @@ def test_files_with_different_columns_are_read_by_name(spark, tmp_path):
     rows = [r.asDict() for r in read.orderBy("timestamp", "reading_id").collect()]
     assert [r["timestamp"] for r in rows] == [
         dt.datetime(2025, 1, 1), dt.datetime(2025, 1, 1, 0, 0, 3), dt.datetime(2025, 1, 1, 0, 0, 6, 1),
-        dt.datetime(2025, 1, 1, 0, 0, 9, 123456), dt.datetime(2025, 1, 1, 0, 0, 12)]
+        dt.datetime(2025, 1, 1, 0, 0, 9, 123456), dt.datetime(2025, 1, 1, 0, 0, 12)]
     assert [r["active_app"] for r in rows] == ["n/A", "Maps", None, ' My "App", new\nline ', None]
     assert [r["swipe_count"] for r in rows] == [None, None, 4.0, None, None]
     assert [r["screen_on_off"] for r in rows] == [None, 1, 0, None, None]
