@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.columns import hash_uniform
-from ..operators import nudges
+from ..operators import log_policies, nudges
 from ..operators import qlearning as ql
 from ..operators.nudge_effect import nudge_effect
 from ..operators.nudge_rewards import nudge_rewards
@@ -97,6 +97,18 @@ def policy_convergence_job(spark: SparkSession, root: str) -> DataFrame:
     return ql.policy_convergence(_stored_steps(spark, root, "policy_convergence"), _settings(spark, root))
 
 
+def learn_from_logs_job(spark: SparkSession, root: str) -> DataFrame:
+    """What users' own logs teach: the value of every nudge type in every state, per user."""
+    plan = window_plan(spark, root, "learn_from_logs")
+    run, log = plan.materialize_to, interactions(spark, root)
+    plan.spans().select("user_id", "end_ts", "label").write.parquet(f"{run}/windows")
+    rewards = nudges.distinct_rewards(read_table(spark, root, "nudge_rewards"))
+    stores.write_parquet(log_policies.logged_steps(spark.read.parquet(f"{run}/windows"), log, rewards), f"{run}/steps")
+    steps = spark.read.parquet(f"{run}/steps")
+    stores.save_q_tables(ql.q_update(steps, log_policies.policies_of(steps, log)), f"{run}/q_tables")
+    return log_policies.named_values(stores.load_q_tables(spark, f"{run}/q_tables"), log, age_profile_job(spark, root))
+
+
 # -- profiles, logs and cohorts ------------------------------------------
 
 
