@@ -27,7 +27,7 @@ SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 75
 
 #: With 128 minima and 50 bands of 5, a pair at exactly 75 % shares no bucket
-#: about once in 25,000 cases; closer pairs are missed far less often.
+#: about once in 10,000 cases; closer pairs are missed far less often.
 MINIMA = 128
 BANDS = 50
 BAND_ROWS = 5
