@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from nudgeflow.llm.grams import gram_blocks
 from nudgeflow.llm.storage import labelled_sample, table
-from nudgeflow.llm.words import window_hashes, word_hashes
+from nudgeflow.llm.words import in_slices, window_hashes, word_hashes
 
 #: Labelled documents of each class used for fitting and calibration, at most.
 SAMPLE_PER_CLASS = 2_000
@@ -166,7 +166,7 @@ def judge_quality(spark, text: Column, model, keep_from: float = KEEP_FROM) -> C
             }
         )
 
-    return F.pandas_udf(judge, f"{MEASURES}, base_failed boolean, quality double, kept boolean")(text)
+    return F.pandas_udf(in_slices(judge), f"{MEASURES}, base_failed boolean, quality double, kept boolean")(text)
 
 
 def document_quality(spark, folder: str) -> DataFrame:

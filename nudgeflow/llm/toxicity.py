@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nudgeflow.llm.storage import labelled_sample, table
-from nudgeflow.llm.words import word_hashes
+from nudgeflow.llm.words import in_slices, word_hashes
 
 #: Labelled documents of each class that are learned from, at most.
 SAMPLE_PER_CLASS = 10_000
@@ -238,7 +238,7 @@ def judge_toxicity(spark, text: Column, model: ToxicityModel, toxic_from: float
         return pd.DataFrame(out, columns=["score", "predicted", "passages"])
 
     kind = "score double, predicted int, passages array<struct<start: int, end: int, score: double>>"
-    return F.pandas_udf(judge, kind)(text)
+    return F.pandas_udf(in_slices(judge), kind)(text)
 
 
 def document_toxicity(spark, folder: str) -> DataFrame:

@@ -8,9 +8,10 @@ size that are cut at white space, never inside a word.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
+import pandas as pd
 
 #: Characters hashed at once; a longer single word still forms one block.
 BLOCK_CHARS = 1 << 19
@@ -77,6 +78,21 @@ def code_points(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
 
 
+def in_slices(judge: Callable[[pd.Series], pd.DataFrame]) -> Callable[[pd.Series], pd.DataFrame]:
+    """Judge a batch of texts in runs of about one block's characters.
+
+    The arrays that ``judge`` makes per word then stay small however long the
+    batch's texts are together. A text is never cut.
+    """
+
+    def judge_batch(texts: pd.Series) -> pd.DataFrame:
+        run = np.cumsum([len(t or "") for t in texts]) // BLOCK_CHARS
+        cuts = [0, *(np.flatnonzero(np.diff(run)) + 1), len(texts)]
+        return pd.concat([judge(texts.iloc[a:b]) for a, b in zip(cuts, cuts[1:])], ignore_index=True)
+
+    return judge_batch
+
+
 def word_hashes(
     texts: Sequence[str | None], lower_ascii: bool = False, stem: int | None = None
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
