@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import evaluation as ev
+from ..operators.calibration import calibrate_scores
 from ..session import new_run_dir
 from ..sources import stores
 from ..sources.tables import read_table
@@ -71,3 +72,9 @@ def prediction_report_job(spark: SparkSession, root: str) -> DataFrame:
 def select_model_job(spark: SparkSession, root: str) -> DataFrame:
     """Per-epoch validation loss and accuracy, the early-stopping point and the kept epochs."""
     return ev.select_model(read_table(spark, root, "epoch_scores"))
+
+
+def calibrate_scores_job(spark: SparkSession, root: str) -> DataFrame:
+    """Test scores corrected by the label frequencies seen on validation windows."""
+    calibrated = calibrate_scores(_scores(spark, root, "val"), _scores(spark, root, "test"))
+    return calibrated.select("score_id", "user_id", "window_id", "y_true", "y_prob", "calibrated")

@@ -125,3 +125,27 @@ SELECT CAST(epoch AS INTEGER) AS epoch, val_loss, val_accuracy,
   epoch = (SELECT epoch FROM kept ORDER BY val_accuracy DESC, epoch LIMIT 1) AS best_accuracy
 FROM kept
 """
+
+# Isotonic regression by its min-max formula: the greatest, over all starts up to
+# a score, of the least mean label from that start to any end at or after the score.
+CALIBRATE_SCORES_SQL = """
+WITH points AS (
+  SELECT y_prob AS x, count(*) AS n, sum(y_true) AS s, row_number() OVER (ORDER BY y_prob) AS i
+  FROM window_scores WHERE split = 'val' AND NOT isnan(y_prob) GROUP BY y_prob
+),
+sums AS (SELECT *, sum(n) OVER (ORDER BY i) AS cn, sum(s) OVER (ORDER BY i) AS cs FROM points),
+least_means AS (
+  SELECT b.i, min((b.cs - a.cs + a.s) / (b.cn - a.cn + a.n)) OVER (PARTITION BY a.i ORDER BY b.i DESC) AS m
+  FROM sums a JOIN sums b ON b.i >= a.i
+),
+curve AS (SELECT x, c FROM points JOIN (SELECT i, max(m) AS c FROM least_means GROUP BY i) USING (i)),
+test AS (SELECT * FROM window_scores WHERE split = 'test' AND NOT isnan(y_prob)),
+placed AS (
+  SELECT t.*, lo.x AS x0, lo.c AS c0, hi.x AS x1, hi.c AS c1
+  FROM test t ASOF LEFT JOIN curve lo ON t.y_prob >= lo.x ASOF LEFT JOIN curve hi ON t.y_prob <= hi.x
+)
+SELECT score_id, user_id, window_id, y_true, y_prob,
+  CASE WHEN x0 IS NULL THEN c1 WHEN x1 IS NULL OR x1 = x0 THEN c0
+       ELSE c0 + (c1 - c0) * (y_prob - x0) / (x1 - x0) END AS calibrated
+FROM placed
+"""

@@ -9,6 +9,8 @@ from ..functions.columns import hash_uniform
 from ..operators import log_policies, nudges
 from ..operators import qlearning as ql
 from ..operators.nudge_effect import nudge_effect
+from ..operators.nudge_fatigue import nudge_fatigue
+from ..operators.nudge_plans import plan_nudges
 from ..operators.nudge_rewards import nudge_rewards
 from ..session import new_run_dir
 from ..sources import ingest, stores
@@ -173,6 +175,11 @@ def nudge_effect_job(spark: SparkSession, root: str) -> DataFrame:
     return nudge_effect(interactions(spark, root), spark.read.parquet(path))
 
 
+def nudge_fatigue_job(spark: SparkSession, root: str) -> DataFrame:
+    """Do users tire of nudges? Acceptance by how many they had been shown in the day before."""
+    return nudge_fatigue(interactions(spark, root))
+
+
 def cohort_nudge_rates_job(spark: SparkSession, root: str) -> DataFrame:
     return nudges.cohort_nudge_rates(interactions(spark, root), age_profile_job(spark, root))
 
@@ -181,6 +188,13 @@ def select_nudges_job(spark: SparkSession, root: str) -> DataFrame:
     return nudges.select_nudges(interactions(spark, root), age_profile_job(spark, root))
 
 
+def plan_nudges_job(spark: SparkSession, root: str) -> DataFrame:
+    """When, with which nudge and over which channel to reach each user who scrolls compulsively."""
+    stretches = window_plan(spark, root, "plan_nudges").stretches()
+    ranked = select_nudges_job(spark, root)
+    return plan_nudges(stretches, current_profiles(spark, root), age_profile_job(spark, root), ranked)
+
+
 def cohort_label_rates_job(spark: SparkSession, root: str) -> DataFrame:
     """Share of compulsive-looking windows per age cohort."""
     summary = user_summary(window_plan(spark, root, "cohort_label_rates").windows)

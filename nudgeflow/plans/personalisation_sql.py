@@ -208,8 +208,21 @@ SELECT nudge_type, action_taken, count(*) AS nudges,
 FROM nudges LEFT JOIN counted USING (n) GROUP BY nudge_type, action_taken
 """
 
-# The first window of every run of flagged ones, with the user's top nudge and strategy.
-NUDGE_TRIGGERS_SQL = _TELEMETRY_PRELUDE + ",\n" + _PROFILES.strip()[len("WITH "):] + """,
+# Acceptance by the user's nudges of the day before, found by comparing every pair of one user.
+NUDGE_FATIGUE_SQL = _PROFILES + """,
+nudges AS (SELECT row_number() OVER () AS n, user_id, timestamp AS t, action_taken FROM inter WHERE timestamp IS NOT NULL),
+counted AS (
+  SELECT a.n, a.user_id, a.action_taken, count(b.n) AS recent
+  FROM nudges a LEFT JOIN nudges b ON a.user_id = b.user_id AND b.t >= a.t - INTERVAL 24 HOURS AND b.t < a.t
+  GROUP BY ALL
+)
+SELECT CAST(recent AS BIGINT) AS recent, count(*) AS nudges, count(DISTINCT user_id) AS users,
+  count(*) FILTER (action_taken = 'accepted') AS accepted, count(*) FILTER (action_taken = 'accepted') / count(*) AS rate
+FROM counted GROUP BY recent
+"""
+
+# Each user's top nudge.
+_CHOSEN = """
 cohort_users AS (SELECT DISTINCT user_id, profile FROM per_user),
 chosen AS (
   SELECT DISTINCT ON (u.user_id) u.user_id, r.nudge_type
@@ -217,6 +230,10 @@ chosen AS (
   LEFT JOIN per_user o ON o.user_id = u.user_id AND o.nudge_type = r.nudge_type
   ORDER BY u.user_id, (coalesce(o.accepted, 0) + 5 * r.rate) / (coalesce(o.shown, 0) + 5) DESC, r.nudge_type
 ),
+"""
+
+# The first window of every run of flagged ones, with the user's top nudge and strategy.
+NUDGE_TRIGGERS_SQL = _TELEMETRY_PRELUDE + ",\n" + _PROFILES.strip()[len("WITH "):] + "," + _CHOSEN + """
 runs AS (
   SELECT user_id, window_id, end_ts, label, lag(label, 1, 0) OVER (PARTITION BY user_id ORDER BY window_id) AS before
   FROM features
@@ -225,3 +242,34 @@ SELECT user_id, window_id, end_ts AS triggered_at, nudge_type, nudge_strategy
 FROM runs LEFT JOIN chosen USING (user_id) LEFT JOIN prof USING (user_id)
 WHERE label = 1 AND before = 0
 """
+
+# Each user's busiest allowed hour of flagged windows, with their top nudge, strategy and channel.
+PLAN_NUDGES_SQL = _TELEMETRY_PRELUDE + ",\n" + _PROFILES.strip()[len("WITH "):] + "," + _CHOSEN + """
+versions AS (SELECT user_id, arg_max_null(preferences, updated_at) AS preferences FROM user_profiles GROUP BY user_id),
+pairs AS (
+  SELECT user_id, [{'name': lower(regexp_replace(p.name, '^\\s+|\\s+$', '', 'g')),
+    'value': lower(regexp_replace(p.value, '^\\s+|\\s+$', '', 'g'))} FOR p IN preferences IF p.value IS NOT NULL] AS pairs
+  FROM versions
+),
+wishes AS (
+  SELECT user_id, [p.value FOR p IN pairs IF p.name = 'quiet_hours'][1] AS quiet,
+    [p.value FOR p IN pairs IF p.name = 'nudge_channel'][1] AS channel
+  FROM pairs
+),
+spans AS (
+  SELECT user_id, channel, CASE WHEN ok THEN CAST(quiet[1:2] AS INTEGER) END AS a, CASE WHEN ok THEN CAST(quiet[4:5] AS INTEGER) END AS b
+  FROM (SELECT *, regexp_full_match(quiet, '([01][0-9]|2[0-3])-([01][0-9]|2[0-3])') AS ok FROM wishes)
+),
+hourly AS (
+  SELECT user_id, CAST(hour(start_ts) AS INTEGER) AS hour, count(*) AS windows
+  FROM features WHERE label = 1 AND start_ts IS NOT NULL GROUP BY ALL
+),
+allowed AS (
+  SELECT h.*, channel FROM hourly h LEFT JOIN spans USING (user_id)
+  WHERE channel IS DISTINCT FROM 'none'
+    AND NOT coalesce(CASE WHEN a < b THEN hour >= a AND hour < b WHEN a > b THEN hour >= a OR hour < b END, false)
+),
+best AS (SELECT DISTINCT ON (user_id) * FROM allowed ORDER BY user_id, windows DESC, hour)
+SELECT user_id, hour, windows, nudge_type, nudge_strategy, channel
+FROM best LEFT JOIN chosen USING (user_id) LEFT JOIN prof USING (user_id)
+"""

@@ -31,6 +31,9 @@ CASES = {
     "threshold_sweep": (ev.threshold_sweep_job, evaluation_sql.THRESHOLD_SWEEP_SQL),
     "weighted_metrics": (ev.weighted_metrics_job, evaluation_sql.WEIGHTED_METRICS_SQL),
     "select_model": (ev.select_model_job, evaluation_sql.SELECT_MODEL_SQL),
+    "calibrate_scores": (ev.calibrate_scores_job, evaluation_sql.CALIBRATE_SCORES_SQL),
+    "nudge_fatigue": (pj.nudge_fatigue_job, personalisation_sql.NUDGE_FATIGUE_SQL),
+    "plan_nudges": (pj.plan_nudges_job, personalisation_sql.PLAN_NUDGES_SQL),
     "q_update": (pj.q_update_job, personalisation_sql.Q_UPDATE_SQL),
     "select_nudges": (pj.select_nudges_job, personalisation_sql.SELECT_NUDGES_SQL),
     "nudge_reward_join": (pj.nudge_reward_join_job, personalisation_sql.NUDGE_REWARD_JOIN_SQL),
