@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import anomalies, apps, cleaning, features, scaling, sessions, splits, tensors
+from ..operators.drift import channel_drift
 from ..operators.windows import sampling_interval
 from ..session import new_run_dir
 from ..sources import ingest, stores
@@ -53,6 +54,14 @@ def write_telemetry_job(spark: SparkSession, root: str) -> DataFrame:
     return stores.read_telemetry_csv(spark, f"{run}/export")
 
 
+def channel_drift_job(spark: SparkSession, root: str) -> DataFrame:
+    """Does behaviour still look like that of earlier weeks, or is it time to fit models anew?"""
+    path = f"{new_run_dir(spark, 'channel_drift')}/readings"
+    accepted, _ = ingest.accept_readings(telemetry(spark, root))
+    accepted.select("timestamp", *scaling.CHANNELS).write.parquet(path)
+    return channel_drift(spark.read.parquet(path))
+
+
 def _ordered(spark: SparkSession, root: str) -> DataFrame:
     raw = telemetry(spark, root)
     return cleaning.order_samples(cleaning.distinct_readings(raw), sizing=raw)

@@ -287,6 +287,29 @@ SELECT reading_id, user_id, timestamp, scroll_speed, swipe_count, touches_per_mi
 FROM readings WHERE timestamp IS NOT NULL
 """
 
+# Largest gap between the cumulative shares of a week's values and all earlier ones.
+CHANNEL_DRIFT_SQL = _PRELUDE + """,
+observed AS (
+  SELECT channel, CAST(date_trunc('week', timestamp) AS DATE) AS week_start, value
+  FROM (SELECT * FROM readings WHERE timestamp IS NOT NULL)
+  UNPIVOT (value FOR channel IN (scroll_speed, swipe_count, touches_per_minute, session_duration))
+),
+at_value AS (
+  SELECT w.channel, w.week_start, o.value, count(*) FILTER (o.week_start = w.week_start) AS own,
+    count(*) FILTER (o.week_start < w.week_start) AS before
+  FROM (SELECT DISTINCT channel, week_start FROM observed) w
+  JOIN observed o ON o.channel = w.channel AND o.week_start <= w.week_start GROUP BY ALL
+),
+runs AS (
+  SELECT channel, week_start, sum(own) OVER v AS own_to, sum(before) OVER v AS before_to,
+    sum(own) OVER w AS n, sum(before) OVER w AS n_before
+  FROM at_value WINDOW w AS (PARTITION BY channel, week_start), v AS (PARTITION BY channel, week_start ORDER BY value)
+)
+SELECT channel, week_start, CAST(n AS BIGINT) AS n, CAST(n_before AS BIGINT) AS n_before,
+  max(abs(own_to / n - before_to / n_before)) AS distance
+FROM runs WHERE n_before > 0 GROUP BY ALL
+"""
+
 # Per app key: users, readings, readings inside a flagged window, and the share.
 APP_COMPULSIVE_SHARE_SQL = _PRELUDE + r""",
 flag AS (

@@ -1,5 +1,6 @@
 """Jobs compared with their reference SQL (DuckDB) on the sf0.01 tables."""
 
+import datetime as dt
 import math
 import numbers
 
@@ -21,6 +22,7 @@ CASES = {
     "window_geometry": (tj.window_geometry_job, telemetry_sql.WINDOW_GEOMETRY_SQL),
     "app_compulsive_share": (tj.app_compulsive_share_job, telemetry_sql.APP_COMPULSIVE_SHARE_SQL),
     "usage_sessions": (tj.usage_sessions_job, telemetry_sql.USAGE_SESSIONS_SQL),
+    "channel_drift": (tj.channel_drift_job, telemetry_sql.CHANNEL_DRIFT_SQL),
     "class_weights": (tj.class_weights_job, telemetry_sql.CLASS_WEIGHTS_SQL),
     "window_tensor": (tj.window_tensor_job, telemetry_sql.WINDOW_TENSOR_SQL),
     "read_windows": (tj.read_windows_job, telemetry_sql.READ_WINDOWS_SQL),
@@ -53,6 +55,8 @@ def duck(data_dir):
 def canon(v):
     if v is pd.NA or v is pd.NaT:
         return None
+    if type(v) is dt.date:
+        return str(pd.Timestamp(v))
     if isinstance(v, float):
         if math.isnan(v):
             return None
