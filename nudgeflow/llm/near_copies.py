@@ -6,13 +6,14 @@
 3. Link each bucket's documents to one of them, confirm the links on the full
    shingle sets, and join linked documents into components.
 4. Buckets that still hold several components compare all signatures across
-   components, in bounded blocks, and confirm what looks similar there and then.
-   No link is lost because a bucket is large, and only links leave the task.
+   components, in bounded blocks. Only rows that look like another one are sent
+   on with their text, to confirm links on the full sets, again block by block.
+   No link is lost because a bucket is large, and no list of pairs is written.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -112,36 +113,36 @@ def confirmed(pairs: DataFrame, documents: DataFrame) -> DataFrame:
     return two.filter(F.pandas_udf(_similar, "boolean")("text_a", "text_b")).select("a", "b")
 
 
-def _links_across(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Links between components, from rows sorted by bucket and block pair."""
-    rest = None
-    for batch in batches:
-        batch = batch if rest is None else pd.concat([rest, batch], ignore_index=True)
-        group = batch[["key", "block_a", "block_b"]].to_numpy()
-        starts = np.flatnonzero(np.r_[True, (group[1:] != group[:-1]).any(axis=1)])
-        rest = batch.iloc[starts[-1] :]
-        yield _block_links(batch.iloc[: starts[-1]], starts)
-    if rest is not None:
-        yield _block_links(rest, np.array([0, len(rest)]))
+def _by_blocks(work: Callable[[pd.DataFrame, np.ndarray], pd.DataFrame]) -> Callable:
+    """Apply ``work(rows, starts)`` to whole block pairs of rows sorted by bucket and block pair."""
 
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rest = None
+        for batch in batches:
+            batch = batch if rest is None else pd.concat([rest, batch], ignore_index=True)
+            group = batch[["key", "block_a", "block_b"]].to_numpy()
+            starts = np.flatnonzero(np.r_[True, (group[1:] != group[:-1]).any(axis=1)])
+            rest = batch.iloc[starts[-1] :]
+            if starts[-1]:
+                yield work(batch.iloc[: starts[-1]], starts)
+        if rest is not None:
+            yield work(rest, np.array([0, len(rest)]))
 
-def _block_links(rows: pd.DataFrame, starts: np.ndarray) -> pd.DataFrame:
-    links = []
-    if len(rows):
-        signatures = _matrix(rows["signature"])
-        bands = band_keys(signatures)
-        ids, parts, texts = (rows[name].to_numpy() for name in ("doc_id", "component", "text"))
-        keys, own, block_a, block_b = (rows[name].to_numpy() for name in ("key", "own_block", "block_a", "block_b"))
-    sets: dict[int, np.ndarray] = {}
+    return run
 
-    def items(i: int) -> np.ndarray:
-        if ids[i] not in sets:
-            sets[ids[i]] = shingles(word_hashes([texts[i]], lower_ascii=True)[0], SHINGLE_WORDS)
-        return sets[ids[i]]
 
-    for start, end in zip(starts, starts[1:]):
-        part = parts[start:end].copy()  # components as joined by the links found in this block
-        sets.clear()
+def _lookalikes(rows: pd.DataFrame, starts: np.ndarray) -> Iterator[tuple]:
+    """Per block pair: its first row, its rows' components, and pairs of a row and the rows that look like it.
+
+    Those are of other components and come most similar first. The components
+    may be joined on the way: rows that share one by then are left out.
+    """
+    signatures = _matrix(rows["signature"])
+    bands = band_keys(signatures)
+    ids, parts = rows["doc_id"].to_numpy(), rows["component"].to_numpy()
+    keys, own, block_a, block_b = (rows[name].to_numpy() for name in ("key", "own_block", "block_a", "block_b"))
+
+    def pairs(start: int, end: int, part: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
         right = start + np.flatnonzero(own[start:end] == block_b[start])
         for i in start + np.flatnonzero(own[start:end] == block_a[start]):
             other = right[part[right - start] != part[i - start]]
@@ -151,7 +152,38 @@ def _block_links(rows: pd.DataFrame, starts: np.ndarray) -> pd.DataFrame:
             other = other[np.argsort(-share, kind="stable")][: (share >= LIKELY_SHARE).sum()]
             # A pair that shares several buckets is compared in the first band's alone.
             first = (bands[other] == bands[i]).argmax(axis=1)
-            for j in other[bands[i][first] == keys[start]]:
+            yield i, other[bands[i][first] == keys[start]]
+
+    for start, end in zip(starts, starts[1:]):
+        part = parts[start:end].copy()
+        yield start, part, pairs(start, end, part)
+
+
+def _likely_rows(rows: pd.DataFrame, starts: np.ndarray) -> pd.DataFrame:
+    """The rows that look like one of another component in their block pair."""
+    likely = np.zeros(len(rows), bool)
+    for _, _, pairs in _lookalikes(rows, starts):
+        for i, partners in pairs:
+            likely[partners] = True
+            likely[i] |= len(partners) > 0
+    return rows[likely]
+
+
+def _block_links(rows: pd.DataFrame, starts: np.ndarray) -> pd.DataFrame:
+    """Links between components, confirmed on full shingle sets."""
+    links = []
+    ids, texts = rows["doc_id"].to_numpy(), rows["text"].to_numpy()
+    sets: dict[int, np.ndarray] = {}
+
+    def items(i: int) -> np.ndarray:
+        if ids[i] not in sets:
+            sets[ids[i]] = shingles(word_hashes([texts[i]], lower_ascii=True)[0], SHINGLE_WORDS)
+        return sets[ids[i]]
+
+    for start, part, pairs in _lookalikes(rows, starts):
+        sets.clear()
+        for i, partners in pairs:
+            for j in partners:
                 if part[j - start] != part[i - start] and similar_sets(items(i), items(j)):
                     links.append((min(ids[i], ids[j]), max(ids[i], ids[j])))
                     part[part == part[j - start]] = part[i - start]
@@ -165,22 +197,26 @@ def _missing_links(members: DataFrame, parts: DataFrame, signatures: DataFrame,
     placed = stored(placed.select("key", "n", "doc_id", part), "near-copies")
     mixed = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
     open_rows = stored(placed.join(mixed.filter("low < high").select("key"), "key"), "near-copies")
-    ids = broadcast_if_small(stored(open_rows.select("doc_id").distinct(), "near-copies"))
-    texts = documents.select("doc_id", "text").join(ids, "doc_id", "left_semi")
     blocks = F.ceil(F.col("n") / BLOCK)
     own = F.pmod(F.xxhash64("doc_id"), blocks).cast("long")
     block_pairs = F.transform(
         F.sequence(F.lit(0).cast("long"), blocks - 1),
         lambda other: F.struct(F.least(other, own).alias("block_a"), F.greatest(other, own).alias("block_b")),
     )
+    block = ["key", "block_a", "block_b"]
     compared = (
-        open_rows.join(signatures.join(texts, "doc_id"), "doc_id")
-        .select("key", "doc_id", "component", "signature", "text", own.alias("own_block"), F.explode(block_pairs).alias("p"))
-        .select("key", "p.block_a", "p.block_b", "own_block", "doc_id", "component", "signature", "text")
-        .repartition("key", "block_a", "block_b")
-        .sortWithinPartitions("key", "block_a", "block_b")
+        open_rows.join(signatures, "doc_id")
+        .select("key", "doc_id", "component", "signature", own.alias("own_block"), F.explode(block_pairs).alias("p"))
+        .select("key", "p.block_a", "p.block_b", "own_block", "doc_id", "component", "signature")
+        .repartition(*block)
+        .sortWithinPartitions(*block)
     )
-    return compared.mapInPandas(_links_across, "a long, b long").distinct()
+    # Signatures alone tell which rows need their text.
+    likely = stored(compared.mapInPandas(_by_blocks(_likely_rows), compared.schema), "near-copies")
+    ids = broadcast_if_small(stored(likely.select("doc_id").distinct(), "near-copies"))
+    texts = documents.select("doc_id", "text").join(ids, "doc_id", "left_semi")
+    confirming = likely.join(texts, "doc_id").repartition(*block).sortWithinPartitions(*block)
+    return confirming.mapInPandas(_by_blocks(_block_links), "a long, b long").distinct()
 
 
 def near_copy_components(documents: DataFrame) -> DataFrame:
