@@ -106,3 +106,23 @@ def grouped_quantile(
     else:
         raise ValueError(f"unknown quantile method {method!r}")
     return res.select(*keys, F.col("n").cast("long").alias("n"), quant.alias("quantile"))
+
+
+def covering_value(df: DataFrame, value: str, percent: int, ranges: int = 4096) -> int | None:
+    """The smallest ``value`` that at least ``percent`` % of the non-NULL ones don't exceed; None without any.
+
+    Exact, for integers. Each pass over ``df`` counts rows in at most ``ranges``
+    equal ranges and goes on inside the one that holds the answer.
+    """
+    low, high, n = df.agg(F.min(value), F.max(value), F.count(value)).first()
+    missing = -(-n * percent // 100)
+    while n and low < high:
+        width = (high - low) // ranges + 1
+        inside = df.where(F.col(value).between(low, high))
+        counts = inside.groupBy(F.expr(f"({value} - {low}L) div {width}L").alias("at")).count()
+        for at, rows in sorted(map(tuple, counts.collect())):
+            if rows >= missing:
+                break
+            missing -= rows
+        low, high = low + at * width, min(high, low + (at + 1) * width - 1)
+    return low

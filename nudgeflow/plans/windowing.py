@@ -19,7 +19,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.columns import nan_to_null_all
@@ -167,10 +167,10 @@ class WindowPlan:
         """Columns: ``user_id, window_id, label_score, label``."""
         return self.windows.select("user_id", "window_id", "label_score", "label")
 
-    def spans(self) -> DataFrame:
-        """Columns: ``user_id, window_id, label`` and the times of the first and last row, ``start_ts, end_ts``."""
+    def spans(self, *more: Column) -> DataFrame:
+        """Columns: ``user_id, window_id, label``, the times of the first and last row, ``start_ts, end_ts``, and ``more``."""
         times = [F.element_at("steps", at)["timestamp"].alias(name) for at, name in ((1, "start_ts"), (-1, "end_ts"))]
-        return self.windows.select("user_id", "window_id", "label", *times)
+        return self.windows.select("user_id", "window_id", "label", *times, *more)
 
     def stretches(self) -> DataFrame:
         """Flagged windows with their time span, size, score and features."""
