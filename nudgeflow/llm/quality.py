@@ -8,7 +8,7 @@ trained on labelled documents and calibrated to probabilities.
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -33,6 +33,9 @@ BITS = 15
 SYMBOLS = re.compile(r"[#*$%&|<>]+")
 BLANK = " \t\n\x0b\x0c\r"
 
+#: The model that gives every text the probability 1.
+UNLEARNED = np.zeros(2 << BITS, np.float32), 0.0, 50.0
+
 MEASURES = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
 
 
@@ -92,16 +95,30 @@ def fit_quality(documents: DataFrame, labels: DataFrame, per_class: int = SAMPLE
 
     Fitted on at most ``per_class`` labelled documents of each class: four
     fifths set the weights, the others calibrate. Without both classes nothing
-    can be learned, and every text scores 1.
+    can be learned, and every text scores 1. One task fits the sample; the
+    driver receives the model alone.
     """
     sample = labelled_sample(documents, labels, "quality", per_class)
     sparse = F.pandas_udf(_frequencies, "at array<int>, share array<float>")(F.col("text"))
-    rows = sample.select("doc_id", "label", sparse.alias("x")).select("doc_id", "label", "x.at", "x.share").toPandas()
-    rows = rows.sort_values("doc_id")
+    rows = sample.select("doc_id", "label", sparse.alias("x")).select("doc_id", "label", "x.at", "x.share")
+    fitted = rows.repartition(1).mapInPandas(_fit, "weights binary, slope double, offset double").first()
+    if fitted is None:
+        return UNLEARNED
+    return np.frombuffer(fitted["weights"], np.float32), fitted["slope"], fitted["offset"]
+
+
+def _fit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """One row with the model of all examples, or none without both classes."""
+    examples = list(batches)
+    if examples:
+        rows = pd.concat(examples).sort_values("doc_id")
+        if rows["label"].nunique() == 2:
+            weights, slope, offset = _regression(rows)
+            yield pd.DataFrame({"weights": [weights.tobytes()], "slope": [slope], "offset": [offset]})
+
+
+def _regression(rows: pd.DataFrame) -> tuple[np.ndarray, float, float]:
     good = rows["label"].to_numpy(float)
-    weights = np.zeros(2 << BITS, np.float32)
-    if len(set(good)) < 2:
-        return weights, 0.0, 50.0
     sizes = rows["at"].map(len).to_numpy()
     row = np.repeat(np.arange(len(rows)), sizes)
     at, share = np.concatenate(rows["at"].to_numpy()), np.concatenate(rows["share"].to_numpy()).astype(float)
