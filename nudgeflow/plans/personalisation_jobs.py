@@ -143,18 +143,16 @@ def interactions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ingest_interactions_job(spark: SparkSession, root: str) -> DataFrame:
-    """The normalised, repeat-free interaction log, stored (twice, adding nothing the second time)."""
+    """The normalised, repeat-free interaction log, stored."""
     path = f"{new_run_dir(spark, 'ingest_interactions')}/interactions"
     log = read_table(spark, root, "nudge_interactions")
-    ingest.ingest_interactions(spark, log, path)
     return ingest.ingest_interactions(spark, log, path)
 
 
 def ingest_rewards_job(spark: SparkSession, root: str) -> DataFrame:
-    """The repeat-free reward log, stored (twice, adding nothing the second time)."""
+    """The repeat-free reward log, stored."""
     path = f"{new_run_dir(spark, 'ingest_rewards')}/rewards"
     log = read_table(spark, root, "nudge_rewards")
-    ingest.ingest_rewards(spark, log, path)
     return ingest.ingest_rewards(spark, log, path)
 
 

@@ -38,11 +38,9 @@ def window_plan(spark: SparkSession, root: str, job: str, **kwargs) -> WindowPla
 
 def ingest_telemetry_job(spark: SparkSession, root: str) -> DataFrame:
     """Accept delivered telemetry into a table (one row per reading) and quarantine
-    readings without a sample time; a second run over the same deliveries adds nothing."""
+    readings without a sample time."""
     run = new_run_dir(spark, "ingest_telemetry")
-    raw = telemetry(spark, root)
-    ingest.ingest_telemetry(spark, raw, f"{run}/accepted", f"{run}/quarantine")
-    return ingest.ingest_telemetry(spark, raw, f"{run}/accepted", f"{run}/quarantine")
+    return ingest.ingest_telemetry(spark, telemetry(spark, root), f"{run}/accepted", f"{run}/quarantine")
 
 
 def write_telemetry_job(spark: SparkSession, root: str) -> DataFrame:
