@@ -33,13 +33,26 @@ def test_stream_q_update_equals_batch_with_late_and_repeated_steps(spark, every)
         deliver(spark, chunk, POLICY_TRANSITIONS, f"{base}/source")
         if i in (1, 2, len(chunks) - 1):  # run, stop, restart from the checkpoint
             policies.stream_q_update(spark, f"{base}/source", settings, f"{base}/log", f"{base}/tables",
-                                     f"{base}/progress", f"{base}/checkpoint", snapshot_every=every)
+                                     f"{base}/progress", f"{base}/checkpoint", files_per_batch=1, snapshot_every=every)
     got = sorted(policies.current_tables(spark, f"{base}/tables").collect())
     want = sorted(ql.q_update(spark.createDataFrame(steps, POLICY_TRANSITIONS), settings).collect())
     assert [(r.policy_id, r.state, r.action) for r in got] == [(r.policy_id, r.state, r.action) for r in want]
     assert [r.q for r in got] == pytest.approx([r.q for r in want])
 
 
+def test_many_small_step_files_make_one_micro_batch(spark):
+    base = tempfile.mkdtemp(prefix="nudgeflow-test-")
+    t = dt.datetime(2026, 3, 2)
+    settings = spark.createDataFrame([(1, 2, 2, 0.5, 0.9, 0.1)], SETTINGS)
+    steps = [(1, s, s % 2, 0, 1.0, 1, t) for s in range(4)]
+    for step in steps:
+        deliver(spark, [step], POLICY_TRANSITIONS, f"{base}/source")
+    policies.stream_q_update(spark, f"{base}/source", settings, f"{base}/log", f"{base}/tables", f"{base}/progress", f"{base}/checkpoint")
+    assert spark.read.parquet(f"{base}/tables").select("batch").distinct().count() == 1
+    want = ql.q_update(spark.createDataFrame(steps, POLICY_TRANSITIONS), settings)
+    assert sorted(policies.current_tables(spark, f"{base}/tables").collect()) == sorted(want.collect())
+
+
 def test_stream_reward_totals_ignore_repeats(spark):
     base = tempfile.mkdtemp(prefix="nudgeflow-test-")
     t = dt.datetime(2026, 3, 2)
