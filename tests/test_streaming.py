@@ -153,6 +153,18 @@ def test_stream_nudge_triggers_once_per_run_of_flagged_windows(spark):
     assert sorted(map(tuple, spark.read.parquet(f"{base}/triggers").collect())) == want
 
 
+def test_many_small_request_files_make_one_micro_batch(spark):
+    base = tempfile.mkdtemp(prefix="nudgeflow-test-")
+    settings = spark.createDataFrame([(1, 2, 3, 0.5, 0.9, 0.2)], SETTINGS)
+    schema = "request_id long, policy_id long, state int, requested_at timestamp_ntz"
+    for i in range(4):
+        deliver(spark, [(i, 1, i % 2, dt.datetime(2026, 3, 2))], schema, f"{base}/requests")
+    policies.stream_nudge_decisions(spark, f"{base}/requests", schema, settings, f"{base}/tables", f"{base}/decisions", f"{base}/checkpoint")
+    decided = spark.read.parquet(f"{base}/decisions")
+    assert sorted(r.request_id for r in decided.collect()) == [0, 1, 2, 3]
+    assert decided.select("batch").distinct().count() == 1
+
+
 def test_stream_nudge_decisions_use_the_tables_current_at_arrival(spark):
     base = tempfile.mkdtemp(prefix="nudgeflow-test-")
     t = dt.datetime(2026, 3, 2)
