@@ -111,7 +111,8 @@ def test_stream_window_scores_equal_batch_windows(spark):
     lateness = windows.lateness_bound(table) + 650_000_000  # files of a delivery overlap by up to 650 seconds
 
     def run():
-        windows.stream_window_scores(spark, f"{base}/source", scaler, geometry, lateness, f"{base}/emitted", f"{base}/checkpoint")
+        windows.stream_window_scores(spark, f"{base}/source", scaler, geometry, lateness, f"{base}/emitted", f"{base}/checkpoint",
+                                     files_per_batch=1)
 
     arrivals = deliver_arrivals(spark, rows, f"{base}/source", 2, 2, run)
     early = windows.emitted_windows(spark, f"{base}/emitted").count()
@@ -129,6 +130,25 @@ def test_stream_window_scores_equal_batch_windows(spark):
         assert [a[c] for c in windows.OUTPUT[2:]] == pytest.approx([b[c] for c in windows.OUTPUT[2:]], nan_ok=True)
 
 
+def test_users_of_a_group_share_one_state_entry(spark, monkeypatch):
+    monkeypatch.setattr(windows, "USER_GROUPS", 1)
+    base = tempfile.mkdtemp(prefix="nudgeflow-test-")
+    t0 = dt.datetime(2026, 3, 2)
+    rows = [(10 * u + i, u, t0 + dt.timedelta(seconds=i), 1.0 + i, 1.0, 2.0, 1.0, 1, "app", t0 + dt.timedelta(seconds=i))
+            for u in range(5) for i in range(6)]
+    frozen = WindowPlan(spark.createDataFrame(rows, TELEMETRY), size_rows=2, step_rows=1, materialize_to=f"{base}/frozen")
+    inputs = fixed(spark, frozen.scaler), fixed(spark, frozen.geometry), 1_000_000
+    paths = f"{base}/source", f"{base}/emitted", f"{base}/checkpoint"
+    for part in (rows[::2], rows[1::2]):
+        deliver(spark, part, TELEMETRY, paths[0])
+    query = windows.stream_window_scores(spark, paths[0], *inputs, *paths[1:])
+    assert {p.stateOperators[0].numRowsTotal for p in query.recentProgress if p.stateOperators} == {1}
+    windows.end_input(spark, paths[0])
+    windows.stream_window_scores(spark, paths[0], *inputs, *paths[1:])
+    got = windows.emitted_windows(spark, paths[1]).select("user_id", "window_id").collect()
+    assert sorted(map(tuple, got)) == [(u, k) for u in range(5) for k in range(5)]
+
+
 def test_stream_nudge_triggers_once_per_run_of_flagged_windows(spark):
     base = tempfile.mkdtemp(prefix="nudgeflow-test-")
     rows = made_up_telemetry()
