@@ -173,6 +173,18 @@ def test_stream_nudge_triggers_once_per_run_of_flagged_windows(spark):
     assert sorted(map(tuple, spark.read.parquet(f"{base}/triggers").collect())) == want
 
 
+def test_triggers_take_many_small_files_in_one_micro_batch(spark):
+    base = tempfile.mkdtemp(prefix="nudgeflow-test-")
+    rows = made_up_telemetry()[:60]
+    frozen = WindowPlan(spark.createDataFrame(rows, TELEMETRY), size_rows=4, step_rows=1, materialize_to=f"{base}/frozen")
+    nudges = spark.createDataFrame([(1, "pause", "goals")], "user_id long, nudge_type string, nudge_strategy string")
+    for i in range(4):
+        deliver(spark, rows[i::4], TELEMETRY, f"{base}/source")
+    query = windows.stream_nudge_triggers(spark, f"{base}/source", fixed(spark, frozen.scaler), fixed(spark, frozen.geometry),
+                                          900_000_000, nudges, f"{base}/triggers", f"{base}/checkpoint")
+    assert [p.numInputRows for p in query.recentProgress if p.numInputRows] == [60]
+
+
 def test_many_small_request_files_make_one_micro_batch(spark):
     base = tempfile.mkdtemp(prefix="nudgeflow-test-")
     settings = spark.createDataFrame([(1, 2, 3, 0.5, 0.9, 0.2)], SETTINGS)
