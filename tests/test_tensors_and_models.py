@@ -97,3 +97,17 @@ def test_new_telemetry_is_later_than_the_training_readings(spark, data_dir):
     earlier, later = model_jobs.earlier_and_later(readings)
     assert earlier.agg({"timestamp": "max"}).first()[0] < later.agg({"timestamp": "min"}).first()[0]
     assert earlier.count() + later.count() == readings.count()
+
+
+def test_split_windows_are_stored_before_the_fits(spark):
+    rng = random.Random(5)
+    t0 = dt.datetime(2026, 3, 2)
+    # Made-up readings: calm stretches and busy ones take turns.
+    rows = []
+    for i in range(160):
+        busy, at = i // 20 % 2 * 9.0, t0 + dt.timedelta(seconds=3 * i)
+        rows.append((i, 1, at, busy + rng.random(), busy + rng.random(), busy + rng.random(), 10 * rng.random(), 1, "app", at))
+    trained = model_jobs.train_and_store(spark, "", "stored_split", spark.createDataFrame(rows, TELEMETRY))
+    split = trained["split"]
+    assert {path.split("/")[-2] for path in split.inputFiles()} == {"split_windows"}
+    assert split.count() == spark.read.parquet(f"{trained['run']}/windows").count() == 51
