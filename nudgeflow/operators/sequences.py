@@ -39,6 +39,10 @@ def load_weights(table: DataFrame) -> dict[str, np.ndarray]:
     return out
 
 
+#: Window steps that pass through the network together; a layer holds its output for each of them.
+STEPS_AT_ONCE = 20_000
+
+
 def _sigmoid(x):
     return 1.0 / (1.0 + np.exp(-x))
 
@@ -88,11 +92,13 @@ def score_sequences(windows: DataFrame, weights: dict[str, np.ndarray]) -> DataF
             for n, size in {(int(a), int(b)) for a, b in zip(steps, sizes)}:
                 if n == 0 or size == 0:
                     continue
-                idx = np.nonzero((steps == n) & (sizes == size))[0]
-                arr = np.stack([np.asarray(flat[i], dtype=np.float64) for i in idx]).reshape(len(idx), n, size // n)
-                ok = ~np.isnan(arr).reshape(len(idx), -1).any(axis=1)
-                if ok.any():
-                    probs[idx[ok]] = forward(weights, arr[ok])
+                alike = np.nonzero((steps == n) & (sizes == size))[0]
+                at_once = max(1, STEPS_AT_ONCE // n)
+                for idx in (alike[i : i + at_once] for i in range(0, len(alike), at_once)):
+                    arr = np.stack([np.asarray(flat[i], dtype=np.float64) for i in idx]).reshape(len(idx), n, size // n)
+                    ok = ~np.isnan(arr).reshape(len(idx), -1).any(axis=1)
+                    if ok.any():
+                        probs[idx[ok]] = forward(weights, arr[ok])
             yield pd.DataFrame(
                 {"user_id": pdf["user_id"], "window_id": pdf["window_id"], "y_prob": pd.Series(probs).where(~np.isnan(probs), None)}
             )

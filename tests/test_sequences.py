@@ -1,6 +1,7 @@
 import numpy as np
 import pytest
 
+from nudgeflow.operators import sequences
 from nudgeflow.operators.sequences import lstm_layer
 
 
@@ -36,3 +37,17 @@ def test_batch_scoring_equals_per_window_forward(spark):
     for _, w, tensor in rows[:-1]:
         x = np.array([tensor], dtype=np.float32).astype(np.float64)
         assert got[w] == pytest.approx(float(forward(weights, x)[0]), rel=1e-9)
+
+
+def test_many_windows_pass_the_network_in_parts(spark, monkeypatch):
+    monkeypatch.setattr(sequences, "STEPS_AT_ONCE", 6)
+
+    def small_parts_only(weights, x):
+        assert x.shape[0] * x.shape[1] <= 6
+        return x[:, 0, 0]
+
+    monkeypatch.setattr(sequences, "forward", small_parts_only)
+    rows = [(1, k, [[float(k)], [0.0]]) for k in range(20)]
+    tensors = spark.createDataFrame(rows, "user_id long, window_id long, tensor array<array<float>>").coalesce(1)
+    got = sequences.score_sequences(tensors, {}).collect()
+    assert sorted((r.window_id, r.y_prob) for r in got) == [(k, float(k)) for k in range(20)]
