@@ -9,7 +9,7 @@ from ..sources.tables import USER_PROFILES
 from .common import file_stream, latest_batch, run_batches
 
 
-def stream_profile_upserts(spark: SparkSession, source: str, current: str, seen: str, checkpoint: str, files_per_batch: int = 1):
+def stream_profile_upserts(spark: SparkSession, source: str, current: str, seen: str, checkpoint: str, files_per_batch: int | None = None):
     """Upsert each micro-batch of profile versions into the current-profile table.
 
     The table and the set of applied ``(user_id, updated_at)`` versions are
