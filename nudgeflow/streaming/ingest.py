@@ -9,7 +9,7 @@ from ..sources.tables import INTERACTIONS, TELEMETRY
 from .common import file_stream, run_batches
 
 
-def stream_telemetry_ingest(spark: SparkSession, source: str, accepted: str, quarantine: str, checkpoint: str, files_per_batch: int = 1):
+def stream_telemetry_ingest(spark: SparkSession, source: str, accepted: str, quarantine: str, checkpoint: str, files_per_batch: int | None = None):
     """Ingest telemetry files as they arrive into the accepted and quarantine tables.
 
     Each micro-batch keeps the earliest delivery of each reading, turns NaN
@@ -24,7 +24,7 @@ def stream_telemetry_ingest(spark: SparkSession, source: str, accepted: str, qua
     return run_batches(file_stream(spark, source, TELEMETRY, files_per_batch), handle, checkpoint)
 
 
-def stream_interactions_ingest(spark: SparkSession, source: str, table: str, checkpoint: str, files_per_batch: int = 1):
+def stream_interactions_ingest(spark: SparkSession, source: str, table: str, checkpoint: str, files_per_batch: int | None = None):
     """Append newly seen normalised interactions as the log's files arrive."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:

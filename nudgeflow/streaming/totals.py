@@ -10,7 +10,7 @@ from ..sources.tables import REWARDS
 from .common import file_stream, run_batches, try_read
 
 
-def stream_reward_totals(spark: SparkSession, source: str, log: str, deltas: str, checkpoint: str, files_per_batch: int = 1):
+def stream_reward_totals(spark: SparkSession, source: str, log: str, deltas: str, checkpoint: str, files_per_batch: int | None = None):
     """Maintain per-user reward totals.
 
     Each micro-batch drops rows already in the stored reward log (exact

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from nudgeflow.operators import nudges, qlearning as ql
 from nudgeflow.plans.windowing import WindowPlan
-from nudgeflow.sources.tables import POLICY_TRANSITIONS, REWARDS, TELEMETRY
-from nudgeflow.streaming import policies, totals, windows
+from nudgeflow.sources.tables import POLICY_TRANSITIONS, REWARDS, TELEMETRY, USER_PROFILES
+from nudgeflow.streaming import ingest, policies, profiles, totals, windows
 
 SETTINGS = "policy_id long, n_states int, n_actions int, alpha double, gamma double, epsilon double"
 
@@ -224,3 +224,23 @@ def test_stream_nudge_decisions_use_the_tables_current_at_arrival(spark):
         for w in want:
             assert (got[w.request_id].greedy, got[w.request_id].action) == (w.greedy, w.action)
     assert got[100].greedy == 2 and got[101].greedy == 1  # learned actions after the steps
+
+
+def test_many_small_telemetry_files_are_ingested_in_one_micro_batch(spark):
+    base = tempfile.mkdtemp(prefix="nudgeflow-test-")
+    rows = made_up_telemetry()[:40]
+    for i in range(4):
+        deliver(spark, rows[i::4], TELEMETRY, f"{base}/source")
+    query = ingest.stream_telemetry_ingest(spark, f"{base}/source", f"{base}/accepted", f"{base}/quarantine", f"{base}/checkpoint")
+    assert len({p.batchId for p in query.recentProgress if p.numInputRows}) == 1
+    accepted = spark.read.parquet(f"{base}/accepted").select("reading_id").collect()
+    assert sorted(r.reading_id for r in accepted) == [r[0] for r in rows if r[2] is not None]
+
+
+def test_many_small_profile_files_make_one_micro_batch(spark):
+    base = tempfile.mkdtemp(prefix="nudgeflow-test-")
+    for i in range(4):
+        deliver(spark, [(i, 30.0, [], dt.datetime(2026, 3, 2))], USER_PROFILES, f"{base}/source")
+    profiles.stream_profile_upserts(spark, f"{base}/source", f"{base}/current", f"{base}/seen", f"{base}/checkpoint")
+    assert spark.read.parquet(f"{base}/current").select("batch").distinct().count() == 1
+    assert sorted(r.user_id for r in profiles.current_profiles(spark, f"{base}/current").collect()) == [0, 1, 2, 3]
