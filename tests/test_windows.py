@@ -102,3 +102,27 @@ def test_a_user_with_most_rows_is_spread_by_window_block(spark, monkeypatch):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
     above_join = plan[: plan.index("Join")]
     assert above_join.count("Exchange") == 1 and "window_block" in above_join[above_join.index("Exchange") :]
+
+
+def joined_by(frame):
+    """Keys of the first join in the physical plan, when no table is broadcast."""
+    spark = frame.sparkSession
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = frame.select("*")._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    return next(line for line in plan.splitlines() if "Join" in line)
+
+
+def test_a_long_series_meets_its_geometry_part_by_part(spark, monkeypatch):
+    """All rows may belong to one series, so its key alone must not choose the task that joins them."""
+    cleaned = cleaned_rows(spark, {1: range(0, 300, 3), 2: range(0, 27, 3), 3: range(0, 45, 3)})
+    members = windows.sliding_windows(cleaned, windows.fixed_geometry(cleaned, 10, 3))
+    whole = sorted(map(tuple, members.select("user_id", "window_id", "pos", "row_idx").collect()))
+    assert len(whole) == (31 + 2) * 10
+    assert "_part" in joined_by(members)
+    monkeypatch.setattr(windows, "ROWS_PER_PART", 7)
+    members = windows.sliding_windows(cleaned, windows.fixed_geometry(cleaned, 10, 3))
+    assert sorted(map(tuple, members.select("user_id", "window_id", "pos", "row_idx").collect())) == whole
