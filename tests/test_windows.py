@@ -126,3 +126,19 @@ def test_a_long_series_meets_its_geometry_part_by_part(spark, monkeypatch):
     monkeypatch.setattr(windows, "ROWS_PER_PART", 7)
     members = windows.sliding_windows(cleaned, windows.fixed_geometry(cleaned, 10, 3))
     assert sorted(map(tuple, members.select("user_id", "window_id", "pos", "row_idx").collect())) == whole
+
+
+@pytest.mark.parametrize("size,step", [(10, 3), (4, 4), (3, 5), (1, 1), (40, 7)])
+def test_windows_are_cut_from_rows_gathered_once(spark, monkeypatch, size, step):
+    """Rows are sorted once a block, not once for each window that they are in."""
+    monkeypatch.setattr(windows, "ROWS_PER_BLOCK", 30)
+    cleaned = cleaned_rows(spark, {1: range(0, 300, 3), 2: range(0, 27, 3)})
+    gathered = gather_windows(windows.sliding_windows(cleaned, windows.fixed_geometry(cleaned, size, step)), ["row_idx"])
+    got = {(r.user_id, r.window_id): [(s.pos, s.row_idx) for s in r.steps] for r in gathered.collect()}
+    assert got == {
+        (user, k): [(i, k * step + i) for i in range(size)]
+        for user, n in ((1, 100), (2, 9)) for k in range((n - size) // step + 1 if n >= size else 0)
+    }
+    plan = gathered._jdf.queryExecution().optimizedPlan().toString()
+    grouped = next(line for line in plan.splitlines() if "Aggregate" in line)
+    assert "window_block" in grouped and "window_id" not in grouped.split("]")[0]
