@@ -24,13 +24,15 @@ def app_key(c) -> Column:
 
 
 def flagged_rows(members: DataFrame, labels: DataFrame) -> DataFrame:
-    """``user_id, row_idx, flagged``: 1 when the row is in a flagged window, else 0.
+    """``user_id, row_idx, flagged``: the rows inside flagged windows, ``flagged`` being 1.
 
-    Rows covered by no window are absent.
+    A window's rows follow one another, so its first and last one stand for all
+    of them until the flagged windows are known.
     """
-    m = members.select("user_id", "window_id", "row_idx")
-    j = m.join(labels.select("user_id", "window_id", "label"), ["user_id", "window_id"])
-    return j.groupBy("user_id", "row_idx").agg(F.max("label").cast("long").alias("flagged"))
+    spans = members.groupBy("user_id", "window_id").agg(F.min("row_idx").alias("first"), F.max("row_idx").alias("last"))
+    flagged = spans.join(labels.where(F.col("label") == 1), ["user_id", "window_id"], "left_semi")
+    rows = flagged.select("user_id", F.explode(F.sequence("first", "last")).alias("row_idx")).distinct()
+    return rows.withColumn("flagged", F.lit(1).cast("long"))
 
 
 def app_compulsive_share(cleaned: DataFrame, members: DataFrame, labels: DataFrame) -> DataFrame:

@@ -29,3 +29,13 @@ def test_share_counts_rows_in_any_flagged_window(spark):
     assert (out["a"].users, out["a"].readings, out["a"].flagged_readings) == (1, 4, 3)
     assert (out["b"].readings, out["b"].flagged_readings, out["b"].flagged_share) == (2, 0, 0.0)
     assert out["a"].flagged_share == 0.75
+
+
+def test_windows_meet_their_labels_as_spans(spark):
+    """Members of overlapping windows outnumber the readings, so they are summed up before the join."""
+    members = spark.range(0, 40).selectExpr("1L AS user_id", "id div 10 AS window_id", "id div 10 * 3 + id % 10 AS row_idx")
+    labels = spark.createDataFrame([(1, 0, 0), (1, 1, 1), (1, 2, 1), (1, 3, 0)], "user_id long, window_id long, label long")
+    flagged = apps.flagged_rows(members, labels)
+    assert sorted(r.row_idx for r in flagged.collect()) == list(range(3, 16))
+    plan = flagged._jdf.queryExecution().optimizedPlan().toString()
+    assert "min(" in plan[plan.index("Join") :]
