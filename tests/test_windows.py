@@ -142,3 +142,18 @@ def test_windows_are_cut_from_rows_gathered_once(spark, monkeypatch, size, step)
     plan = gathered._jdf.queryExecution().optimizedPlan().toString()
     grouped = next(line for line in plan.splitlines() if "Aggregate" in line)
     assert "window_block" in grouped and "window_id" not in grouped.split("]")[0]
+
+
+@pytest.mark.parametrize("size,step", [(10, 3), (4, 4), (3, 5), (1, 1), (40, 7)])
+def test_windows_of_one_shape_need_one_shuffle_of_the_rows(spark, monkeypatch, size, step):
+    monkeypatch.setattr(windows, "WINDOWS_PER_BLOCK", 5)
+    cleaned = cleaned_rows(spark, {1: range(0, 300, 3), 2: range(0, 27, 3), 3: range(0, 45, 3)})
+    geometry = windows.fixed_geometry(cleaned, size, step)
+    columns = ["user_id", "window_id", "pos", "row_idx", "size_rows", "step_rows", "window_block"]
+
+    def found(frame):
+        return sorted(map(tuple, frame.select(columns).collect()))
+
+    members = windows.sliding_windows(cleaned, geometry, size, step)
+    assert found(members) == found(windows.sliding_windows(cleaned, geometry)) != []
+    assert "window_block" in joined_by(members)
