@@ -7,6 +7,8 @@ windows whose outcome was known at a cut in time, and judge those that start lat
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import add
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier
@@ -22,6 +24,18 @@ KEY = ["user_id", "window_id", "start_ts"]
 EARLIER_PERCENT = 80
 
 
+def mark_reported(readings: DataFrame, channels: Sequence[str]) -> DataFrame:
+    """Add ``reported``, one bit for each of ``channels`` that a reading with a known time holds; cleaning keeps it."""
+    bits = [F.when(F.col(c).isNotNull() & F.col("timestamp").isNotNull(), 1 << i).otherwise(0) for i, c in enumerate(channels)]
+    return readings.withColumn("reported", reduce(add, bits))
+
+
+def reported_values(series: DataFrame, channels: Sequence[str]) -> DataFrame:
+    """``user_id``, ``timestamp`` and ``channels`` of a cleaned series, without the values that cleaning filled in."""
+    values = [F.when(F.col("reported").bitwiseAND(1 << i) != 0, F.col(c)).alias(c) for i, c in enumerate(channels)]
+    return series.select("user_id", "timestamp", *values)
+
+
 def hide_later_values(windows: DataFrame, readings: DataFrame, channels: Sequence[str]) -> DataFrame:
     """Empty the channels of ``tensor`` that a user had not reported before the window's end.
 

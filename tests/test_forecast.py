@@ -7,6 +7,7 @@ import pytest
 
 from nudgeflow.functions.quantiles import covering_value
 from nudgeflow.operators import forecast
+from nudgeflow.operators.cleaning import CRITICAL, clean_series
 from nudgeflow.plans.model_jobs import forecast_compulsive_job
 
 T0 = dt.datetime(2026, 3, 2)
@@ -58,6 +59,21 @@ def test_values_first_reported_after_a_window_are_hidden(spark):
     assert [r.tensor for r in seen] == [[[0.5, None]], [[0.5, 0.7]], [[None, 0.7]]]
 
 
+def test_cleaning_keeps_which_values_were_reported(spark):
+    """The series tells what was known when, so readings need no second pass."""
+    minute = dt.timedelta(minutes=1)
+    rows = [(1, 7, T0, None, 2.0), (2, 7, T0 + minute, 1.0, None), (3, 7, None, 4.0, 5.0), (4, 7, T0 + 2 * minute, None, None)]
+    readings = spark.createDataFrame(
+        [(i, u, at, a, b, 1.0) for i, u, at, a, b in rows],
+        "reading_id long, user_id long, timestamp timestamp_ntz, scroll_speed double, swipe_count double, touches_per_minute double",
+    )
+    channels = ["scroll_speed", "swipe_count"]
+    marked = forecast.mark_reported(readings, channels)
+    series = clean_series(marked, columns=["timestamp", *CRITICAL, "reported"])
+    got = forecast.reported_values(series, channels).where("scroll_speed is not null or swipe_count is not null")
+    assert sorted(tuple(r) for r in got.collect()) == [(7, T0, None, 2.0), (7, T0 + minute, 1.0, None)]
+
+
 def test_forecasts_rank_windows_before_compulsive_ones_higher(spark, data_dir):
     rows = forecast_compulsive_job(spark, f"{data_dir}/sf0.01").toPandas()
     assert not rows.duplicated(["user_id", "window_id"]).any() and rows.y_prob.between(0, 1).all()
